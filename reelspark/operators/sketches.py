@@ -9,9 +9,6 @@ under-counts by at most N/(counters+1) overall.  Only the summaries -- at most
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,18 +16,18 @@ from pyspark.sql import types as T
 DEFAULT_COUNTERS = 4000
 
 
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries decrement: keep at most ``counters`` values, all lowered equally."""
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
+def _summaries(counters: int):
+    """Per-partition summariser; self-contained so it pickles by value onto any worker."""
+    def summarise(batches):
+        import pandas as pd
 
+        def reduce(counts):
+            if len(counts) <= counters:
+                return counts
+            ordered = counts.sort_values(ascending=False, kind="stable")
+            kept = ordered.iloc[:counters] - ordered.iloc[counters]
+            return kept[kept > 0]
 
-def _summaries(value_type: T.DataType, counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         null_count = 0
         rows = 0
@@ -42,7 +39,7 @@ def _summaries(value_type: T.DataType, counters: int):
             if present.empty:
                 continue
             merged = summary.add(present.value_counts(), fill_value=0).astype("int64")
-            summary = _reduce(merged, counters)
+            summary = reduce(merged)
         out = pd.DataFrame({"kind": "value", "value": summary.index, "is_null": False,
                             "count": summary.values.astype("int64")})
         extra = pd.DataFrame({"kind": ["null", "rows"], "value": [None, None],
@@ -66,7 +63,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float,
                            T.StructField("is_null", T.BooleanType()),
                            T.StructField("count", T.LongType())])
     summary = (df.select(F.col(column).alias("value"))
-               .mapInPandas(_summaries(value_type, counters), schema)
+               .mapInPandas(_summaries(counters), schema)
                .groupBy("kind", "value", "is_null").agg(F.sum("count").alias("count"))
                .checkpoint())
     total = summary.where(F.col("kind") == "rows").agg(F.sum("count")).first()[0] or 0

@@ -84,11 +84,18 @@ def snapshot_base(spark: SparkSession, name: str, inputs: list[str]) -> str:
 
 def load_or_build(spark: SparkSession, name: str, inputs: list[str],
                   build: Callable[[], Mapping[str, DataFrame]],
-                  tables: list[str]) -> tuple[dict[str, DataFrame], bool]:
+                  tables: list[str], partition_by: Mapping[str, str] | None = None,
+                  verify: Callable[[dict[str, DataFrame]], None] | None = None
+                  ) -> tuple[dict[str, DataFrame], bool]:
     """Read the tables of the newest complete snapshot, or build, write and mark a new one.
 
-    Returns the tables (read back from storage) and whether they were reused.
+    ``partition_by`` names a column to partition a table's files by, so several
+    logical tables can come out of one pass over the data.  ``verify`` runs on
+    the written tables before the snapshot is marked complete; raising there
+    leaves the attempt unmarked.  Returns the tables (read back from storage)
+    and whether they were reused.
     """
+    partition_by = dict(partition_by or {})
     base = snapshot_base(spark, name, inputs)
     found = complete_attempt(spark, base)
     if found is not None:
@@ -96,6 +103,12 @@ def load_or_build(spark: SparkSession, name: str, inputs: list[str],
     attempt = f"{base}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     built = build()
     for t in tables:
-        built[t].write.mode("errorifexists").parquet(f"{attempt}/{t}")
+        writer = built[t].write.mode("errorifexists")
+        if t in partition_by:
+            writer = writer.partitionBy(partition_by[t])
+        writer.parquet(f"{attempt}/{t}")
+    written = {t: spark.read.parquet(f"{attempt}/{t}") for t in tables}
+    if verify is not None:
+        verify(written)
     write_marker(spark, attempt, ",".join(tables))
-    return {t: spark.read.parquet(f"{attempt}/{t}") for t in tables}, False
+    return written, False
