@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.columns import release_year
 from reelspark.operators.joins import join_by_key
+from reelspark.sources.snapshot import materialize
 
 FEATURES = ["movie_mean_rating", "user_mean_rating", "genre_mean_rating", "user_genre_mean",
             "year"]
@@ -86,11 +87,16 @@ class RatingFeatures:
 
     Input columns: ``user_id, movie_id, rating, genres``.  Means skip null
     ratings; cell sizes count every row, null ratings and repeats included.
+    The fitted statistics are written once to the shared warehouse (like a
+    model's state), so every later transform reads them instead of
+    re-aggregating the labelled table.
     """
 
-    def __init__(self, min_cell_rows: int = 4, with_global_mean: bool = False):
+    def __init__(self, min_cell_rows: int = 4, with_global_mean: bool = False,
+                 materialize: bool = True):
         self.min_cell_rows = min_cell_rows
         self.with_global_mean = with_global_mean
+        self.materialize = materialize
 
     def fit(self, labelled: DataFrame) -> RatingFeatureModel:
         movie_stats = labelled.groupBy("movie_id").agg(
@@ -119,6 +125,15 @@ class RatingFeatures:
         global_mean = None
         if self.with_global_mean:
             global_mean = labelled.agg(F.avg("rating")).first()[0]
+        if self.materialize:
+            movie_stats = materialize(movie_stats, "movie_stats")
+            cell_stats = materialize(cell_stats, "cell_stats")
+            user_stats = cell_stats.groupBy("user_id").agg(
+                F.first("user_mean_rating").alias("user_mean_rating"),
+                F.sum("cell_rows").alias("user_rows"))
+            genre_stats = cell_stats.groupBy("genres").agg(
+                F.first("genre_mean_rating").alias("genre_mean_rating"),
+                F.sum("cell_rows").alias("genre_rows"))
         return RatingFeatureModel(movie_stats, user_stats, genre_stats, cell_stats,
                                   self.min_cell_rows, global_mean)
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelspark.sources.snapshot import materialize
+
 DEFAULT_COUNTERS = 4000
 
 
@@ -64,8 +66,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float,
                            T.StructField("count", T.LongType())])
     summary = (df.select(F.col(column).alias("value"))
                .mapInPandas(_summaries(counters), schema)
-               .groupBy("kind", "value", "is_null").agg(F.sum("count").alias("count"))
-               .checkpoint())
+               .groupBy("kind", "value", "is_null").agg(F.sum("count").alias("count")))
+    summary = materialize(summary, "heavy_hitter_summary")
     total = summary.where(F.col("kind") == "rows").agg(F.sum("count")).first()[0] or 0
     error = total / (counters + 1)
     threshold = max(share * total - error, 0.0)

@@ -179,3 +179,59 @@ def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles drawing at least 1% of all joined rows, from a mergeable heavy-hitter summary."""
     from reelspark.operators.sketches import heavy_hitters
     return heavy_hitters(inputs.joined(spark, data_dir), "title", 0.01)
+
+
+def smoothed_trend_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spline trends with 95% bands at 80 points: title mean by log10 popularity, user mean
+    by activity rank, genre mean by its rank, and regression estimate by true rating."""
+    from reelspark.operators.charts import curves_table, log10_column, smooth_curve
+    from reelspark.plans.modelling import scored
+    joined = inputs.joined(spark, data_dir)
+    titles = P.title_totals(joined).withColumn("log10_total", log10_column("total_ratings"))
+    users = P.user_profile(inputs.ratings(spark, data_dir))
+    genres = P.genre_profile(joined)
+    estimates = scored(spark, data_dir)
+    return curves_table(spark, {
+        "title_mean_by_log10_popularity": smooth_curve(titles, "log10_total", "mean_rating"),
+        "user_mean_by_activity_rank": smooth_curve(users, "activity_rank", "mean_rating"),
+        "genre_mean_by_rank": smooth_curve(genres, "mean_rank", "mean_rating"),
+        "estimate_by_rating": smooth_curve(estimates, "rating", "estimate"),
+    })
+
+
+def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration section in one run: every profile and chart table is written under a
+    fresh run folder; returns one row per table with its row count and location."""
+    from reelspark.plans.ingest import rating_catalogue_join
+    from reelspark.session import run_path
+    base = run_path(spark, "exploration")
+    joined = rating_catalogue_join(spark, data_dir)
+    ratings = inputs.ratings(spark, data_dir)
+    movies = inputs.movies(spark, data_dir)
+    with_year = joined.join(P.with_release_year(movies).select("movie_id", "year"), "movie_id",
+                            "left")
+    sections = {
+        "overview": P.overview(ratings),
+        "title_profile": P.title_profile(joined),
+        "user_profile": P.user_profile(ratings),
+        "genre_profile": P.genre_profile(joined),
+        "release_year_profile": P.release_year_profile(with_year),
+        "release_year_trend": P.release_year_trend(with_year),
+        "calendar_profile": P.calendar_profile(ratings),
+        "popularity_cohorts": P.popularity_cohorts(joined, ratings),
+        "genre_tag_stats": P.tag_stats(joined),
+        "rating_frequency": P.rating_frequency(ratings),
+        "top_titles": P.top_titles(joined, 100),
+        "bottom_titles": P.bottom_titles(joined, 10),
+        "title_long_tail": P.title_long_tail(joined),
+        "user_long_tail": P.user_long_tail(ratings),
+        "harsh_active_users": P.harsh_active_users(ratings),
+        "rating_histogram": P.rating_histogram(ratings),
+        "user_genre_rows": P.user_genre_rows(joined),
+    }
+    out = []
+    for name, df in sections.items():
+        path = f"{base}/{name}"
+        df.write.parquet(path)
+        out.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(out, "section string, n_rows long, location string")

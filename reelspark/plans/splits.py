@@ -18,7 +18,7 @@ from reelspark.operators.features import FEATURES, RatingFeatures, in_sample_fea
 from reelspark.operators.regression import fit_linear
 from reelspark.operators.split import cold_start_repair, strata_table, stratified_holdout
 from reelspark.plans import inputs
-from reelspark.sources.snapshot import load_or_build
+from reelspark.sources.snapshot import load_or_build, materialize
 from reelspark.sources.tables import table_location
 
 REDUCED = ["movie_mean_rating", "user_mean_rating", "genre_mean_rating", "year"]
@@ -66,7 +66,8 @@ def validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def inner_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featured development rows (in-sample features) with ``held`` for the test set."""
     def build():
-        featured = in_sample_features(development(spark, data_dir), "first")
+        featured = materialize(in_sample_features(development(spark, data_dir), "first"),
+                               "featured_development")
         return {"inner": stratified_holdout(featured, 0.1, seed=2)}
     tables, _ = load_or_build(spark, "inner_split", _sources(data_dir), build, ["inner"],
                               partition_by={"inner": "held"})

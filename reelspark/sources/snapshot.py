@@ -112,3 +112,14 @@ def load_or_build(spark: SparkSession, name: str, inputs: list[str],
         verify(written)
     write_marker(spark, attempt, ",".join(tables))
     return written, False
+
+
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh run folder of the shared warehouse and read
+    it back, cutting the lineage with a single computation (an eager ``checkpoint()``
+    computes its plan twice)."""
+    from reelspark.session import run_path
+    spark = df.sparkSession
+    path = run_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
