@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators.joins import join_by_key
+from reelspark.operators.quantiles import exact_quantiles
 from reelspark.operators.ranking import with_average_rank
 
 
@@ -21,15 +22,14 @@ def calibration(scored: DataFrame, label: str = "rating", estimate: str = "estim
 def box_stats(scored: DataFrame, label: str = "rating", estimate: str = "estimate") -> DataFrame:
     """Per true rating value: quartiles (linear interpolation), whiskers within 1.5 IQR, outliers.
 
-    Quartiles come from Spark's exact ``percentile``; the whiskers need a second
+    Quartiles come from :func:`reelspark.operators.quantiles.exact_quantiles`,
+    which never holds a whole group in one buffer; the whiskers need one more
     pass against the per-group quartiles, a table with one row per label value.
     """
     rows = scored.where(F.col(estimate).isNotNull()).select(label, estimate)
-    quart = rows.groupBy(label).agg(
-        F.count("*").alias("n"),
-        F.percentile(estimate, [0.25, 0.5, 0.75]).alias("_q")).select(
-        label, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
+    quart = exact_quantiles(rows, label, estimate, [0.25, 0.5, 0.75]).select(
+        label, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+        F.col("q2").alias("q3"))
     quart = quart.withColumn("_lo", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))) \
                  .withColumn("_hi", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")))
     e = F.col(estimate)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.columns import n_scored, rmse
@@ -49,10 +49,10 @@ def blend_search(df: DataFrame, label: str = "rating",
     wide = df.agg(*aggs)
     parts = ", ".join(f"CAST({b!r} AS DOUBLE), r{i}, n{i}" for i, b in enumerate(weights))
     table = wide.selectExpr(f"stack({len(weights)}, {parts}) as (beta, rmse, n_scored)")
-    best = table.agg(F.min_by("beta", F.struct(F.col("rmse").isNull(), "rmse", "beta"))
-                     .alias("best_beta"))
-    return table.join(F.broadcast(best), how="cross").select(
-        "beta", "rmse", "n_scored", (F.col("beta") == F.col("best_beta")).alias("is_best"))
+    # The table has one row per weight, so a window over all of it is tiny.
+    best = F.min_by("beta", F.struct(F.col("rmse").isNull(), "rmse", "beta")).over(
+        Window.partitionBy())
+    return table.select("beta", "rmse", "n_scored", (F.col("beta") == best).alias("is_best"))
 
 
 def best_blend_weight(search: DataFrame) -> float:

@@ -280,12 +280,14 @@ def harsh_active_users(ratings: DataFrame, mean_below: float = 3.0,
     """Users with mean below ``mean_below`` and activity rank above a fraction of the top rank."""
     totals = user_totals(ratings)
     counts = value_counts(totals, "total_ratings")
-    top_rank = counts.agg(F.max(F.col("n_below") + (F.col("n_equal") + 1) / F.lit(2.0))
-                          .alias("top_rank"))
+    # The largest rank comes from the table of distinct counts, which is small.
+    top_rank = counts.agg(F.max(F.col("n_below") + (F.col("n_equal") + 1) / F.lit(2.0))).first()[0]
     ranked = with_average_rank(totals, "total_ratings", "activity_rank")
-    return (ranked.join(F.broadcast(top_rank), how="cross")
-            .where((F.col("mean_rating") < F.lit(mean_below))
-                   & (F.col("activity_rank") > F.lit(rank_fraction) * F.col("top_rank")))
+    if top_rank is None:
+        return ranked.where(F.lit(False)).select("user_id", "total_ratings", "mean_rating",
+                                                 "activity_rank")
+    return (ranked.where((F.col("mean_rating") < F.lit(mean_below))
+                         & (F.col("activity_rank") > F.lit(rank_fraction * float(top_rank))))
             .select("user_id", "total_ratings", "mean_rating", "activity_rank"))
 
 
@@ -308,10 +310,12 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_keys"))
     orphans = ratings.join(movies.select("movie_id"), "movie_id", "left_anti").agg(
         F.count("*").alias("orphan_movie"))
-    wide = (base.join(distinct_rows, how="cross").join(distinct_keys, how="cross")
-            .join(orphans, how="cross")
-            .withColumn("repeated_row", F.col("n_rows") - F.col("distinct_rows"))
-            .withColumn("repeated_key", F.col("n_rows") - F.col("distinct_keys")))
+    n_distinct_rows = distinct_rows.first()[0]
+    n_distinct_keys = distinct_keys.first()[0]
+    n_orphans = orphans.first()[0]
+    wide = base.select("*", (F.col("n_rows") - F.lit(n_distinct_rows)).alias("repeated_row"),
+                       (F.col("n_rows") - F.lit(n_distinct_keys)).alias("repeated_key"),
+                       F.lit(n_orphans).cast("long").alias("orphan_movie"))
     checks = ["null_rating", "rating_out_of_range", "rating_off_step", "null_rated_at",
               "rated_at_out_of_span", "repeated_row", "repeated_key", "orphan_movie", "user_zero"]
     return _stack(wide, checks, [[c] for c in checks], "check", ["n_rows"])

@@ -121,9 +121,10 @@ def quiz_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("movie_id").alias("n_movies"),
         F.count_distinct("user_id").alias("n_users"),
         *[c.alias(f"n_{t.lower()}") for t, c in tags.items()])
-    top = P.most_rated_title(joined).select(F.col("title").alias("top_title"),
-                                            F.col("total_ratings").alias("top_title_count"))
-    return counts.join(top, how="cross")
+    top = P.most_rated_title(joined).first()
+    title, count = (top["title"], top["total_ratings"]) if top else (None, None)
+    return counts.select("*", F.lit(title).cast("string").alias("top_title"),
+                         F.lit(count).cast("long").alias("top_title_count"))
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

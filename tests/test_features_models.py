@@ -134,3 +134,19 @@ def test_box_stats_against_numpy(spark):
         assert math.isclose(r.lower_whisker, e[e >= lo].min(), rel_tol=1e-12)
         assert math.isclose(r.upper_whisker, e[e <= hi].max(), rel_tol=1e-12)
         assert r.n_outliers == int(((e < lo) | (e > hi)).sum())
+
+
+@pytest.mark.parametrize("buckets, final_rows", [(4096, 50_000), (4, 3)])
+def test_exact_quantiles_against_numpy(spark, buckets, final_rows):
+    from reelspark.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.normal(size=300), np.full(40, 0.25), rng.integers(0, 5, 60)])
+    groups = rng.integers(0, 3, len(values))
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, values)] + [(9, 1.0)],
+                               "g long, v double")
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], buckets,
+                                           final_rows).collect()}
+    for g in range(3):
+        want = np.quantile(values[groups == g], [0.25, 0.5, 0.75])
+        assert np.allclose([got[g].q0, got[g].q1, got[g].q2], want, rtol=1e-12)
+    assert got[9].n == 1 and got[9].q1 == 1.0
