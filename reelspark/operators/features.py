@@ -18,7 +18,7 @@ movies and users off a single task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class RatingFeatureModel:
     #                          user_mean_rating, genre_mean_rating
     min_cell_rows: int
     global_mean: float | None
+    sizes: dict[str, int] = field(default_factory=dict)  # row counts of materialized tables
 
     def transform(self, rows: DataFrame, fallback: str = "first", unseen: str = "null",
                   dense_needs_mean: bool = False) -> DataFrame:
@@ -59,17 +60,23 @@ class RatingFeatureModel:
             raise ValueError("fallback must be 'first' or 'row'")
         if "year" not in rows.columns:
             rows = rows.withColumn("year", release_year("title"))
-        out = join_by_key(rows, self.movie_stats, ["movie_id"], weight="movie_rows")
+        size = self.sizes.get
+        out = join_by_key(rows, self.movie_stats, ["movie_id"], weight="movie_rows",
+                          table_rows=size("movie"))
         if unseen == "global":
             cells = self.cell_stats.drop("user_mean_rating", "genre_mean_rating")
-            out = join_by_key(out, self.user_stats, ["user_id"], weight="user_rows")
-            out = join_by_key(out, self.genre_stats, ["genres"], weight="genre_rows")
-            out = join_by_key(out, cells, ["genres", "user_id"], weight="cell_rows")
+            out = join_by_key(out, self.user_stats, ["user_id"], weight="user_rows",
+                              table_rows=size("user"))
+            out = join_by_key(out, self.genre_stats, ["genres"], weight="genre_rows",
+                              table_rows=size("genre"))
+            out = join_by_key(out, cells, ["genres", "user_id"], weight="cell_rows",
+                              table_rows=size("cell"))
             g = F.lit(self.global_mean).cast("double")
             for c in ["movie_mean_rating", "user_mean_rating", "genre_mean_rating"]:
                 out = out.withColumn(c, F.coalesce(F.col(c), g))
         else:
-            out = join_by_key(out, self.cell_stats, ["genres", "user_id"], weight="cell_rows")
+            out = join_by_key(out, self.cell_stats, ["genres", "user_id"], weight="cell_rows",
+                              table_rows=size("cell"))
         own = (F.col("user_mean_rating") + F.col("movie_mean_rating")) / F.lit(2.0)
         dense = F.col("cell_rows") >= F.lit(self.min_cell_rows)
         if dense_needs_mean:
@@ -99,8 +106,10 @@ class RatingFeatures:
         self.materialize = materialize
 
     def fit(self, labelled: DataFrame) -> RatingFeatureModel:
-        movie_stats = labelled.groupBy("movie_id").agg(
-            F.avg("rating").alias("movie_mean_rating"), F.count("*").alias("movie_rows"))
+        keep = materialize if self.materialize else (lambda df, name: df)
+        movie_stats = keep(labelled.groupBy("movie_id").agg(
+            F.avg("rating").alias("movie_mean_rating"), F.count("*").alias("movie_rows")),
+            "movie_stats")
         cells = labelled.groupBy("genres", "user_id").agg(
             F.count("*").alias("cell_rows"), F.count("rating").alias("cell_rated"),
             F.sum("rating").alias("cell_sum"), F.min("movie_id").alias("first_movie"))
@@ -110,32 +119,34 @@ class RatingFeatures:
         genre_stats = cells.groupBy("genres").agg(
             (F.sum("cell_sum") / F.sum("cell_rated")).alias("genre_mean_rating"),
             F.sum("cell_rows").alias("genre_rows"))
-        enriched = join_by_key(cells, user_stats, ["user_id"], weight="user_rows")
+        sizes = {"movie": movie_stats.count()} if self.materialize else {}
+        # A user has at most one cell per genres string, so this key cannot be hot.
+        enriched = join_by_key(cells, user_stats.drop("user_rows"), ["user_id"])
         enriched = join_by_key(enriched, genre_stats, ["genres"], weight="genre_rows")
         first = movie_stats.select(F.col("movie_id").alias("first_movie"),
                                    F.col("movie_mean_rating").alias("first_movie_mean"),
                                    "movie_rows")
-        enriched = join_by_key(enriched, first, ["first_movie"], weight="movie_rows")
-        cell_stats = enriched.select(
+        enriched = join_by_key(enriched, first, ["first_movie"], weight="movie_rows",
+                               table_rows=sizes.get("movie"))
+        cell_stats = keep(enriched.select(
             "genres", "user_id", "cell_rows",
             (F.col("cell_sum") / F.col("cell_rated")).alias("cell_mean"),
             ((F.col("user_mean_rating") + F.col("first_movie_mean")) / F.lit(2.0))
             .alias("first_fallback"),
-            "user_mean_rating", "genre_mean_rating")
-        global_mean = None
-        if self.with_global_mean:
-            global_mean = labelled.agg(F.avg("rating")).first()[0]
+            "user_mean_rating", "genre_mean_rating"), "cell_stats")
         if self.materialize:
-            movie_stats = materialize(movie_stats, "movie_stats")
-            cell_stats = materialize(cell_stats, "cell_stats")
+            sizes["cell"] = cell_stats.count()
             user_stats = cell_stats.groupBy("user_id").agg(
                 F.first("user_mean_rating").alias("user_mean_rating"),
                 F.sum("cell_rows").alias("user_rows"))
             genre_stats = cell_stats.groupBy("genres").agg(
                 F.first("genre_mean_rating").alias("genre_mean_rating"),
                 F.sum("cell_rows").alias("genre_rows"))
+        global_mean = None
+        if self.with_global_mean:
+            global_mean = labelled.agg(F.avg("rating")).first()[0]
         return RatingFeatureModel(movie_stats, user_stats, genre_stats, cell_stats,
-                                  self.min_cell_rows, global_mean)
+                                  self.min_cell_rows, global_mean, sizes)
 
 
 def in_sample_features(joined: DataFrame, fallback: str = "first",

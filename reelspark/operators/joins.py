@@ -47,18 +47,25 @@ def _key_condition(left: DataFrame, right_names: dict[str, str], keys: Sequence[
 
 def join_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str],
                 weight: str | None = None, hot_keys: int = HOT_KEYS,
-                null_safe: bool = True) -> DataFrame:
+                null_safe: bool = True, table_rows: int | None = None) -> DataFrame:
     """Left join ``rows`` to ``table`` (one row per key) on ``keys``, null-safe.
 
-    With ``weight`` (a column of ``table`` that counts the rows of each key),
-    the ``hot_keys`` heaviest keys are broadcast and joined without a shuffle,
-    and the remaining rows are shuffle-joined with hot rows salted so that no
-    key lands in one task.  Without it, Spark and AQE choose the strategy.
+    When the caller knows ``table_rows`` and it is at most ``hot_keys``, the
+    whole table is broadcast (its size is proven) and rows are not shuffled.
+    Otherwise, with ``weight`` (a column of ``table`` that counts the rows of
+    each key), the ``hot_keys`` heaviest keys are broadcast and joined without
+    a shuffle, and the remaining rows are shuffle-joined with hot rows salted
+    so that no key lands in one task.  Without either, Spark and AQE choose.
     """
     keys = list(keys)
     values = [c for c in table.columns if c not in keys]
     key_alias = {k: f"_key_{k}" for k in keys}
 
+    if table_rows is not None and table_rows <= hot_keys:
+        right = F.broadcast(table.select(*[F.col(k).alias(key_alias[k]) for k in keys], *values))
+        joined = rows.join(right, _key_condition(rows, key_alias, keys, right, null_safe), "left")
+        return joined.drop(*key_alias.values())
+
     if weight is None:
         right = table.select(*[F.col(k).alias(key_alias[k]) for k in keys], *values)
         joined = rows.join(right, _key_condition(rows, key_alias, keys, right, null_safe), "left")
