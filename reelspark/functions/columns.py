@@ -69,7 +69,3 @@ def rmse(label: str | Column, prediction: str | Column) -> Column:
 
 def n_scored(label: str | Column, prediction: str | Column) -> Column:
     return F.count_if(col(label).isNotNull() & col(prediction).isNotNull())
-
-
-def null_safe_equal(left: Column, right: Column) -> Column:
-    return left.eqNullSafe(right)

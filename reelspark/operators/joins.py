@@ -90,17 +90,3 @@ def join_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str],
     out = [F.col(c) for c in rows.columns] + [
         F.when(F.col("_is_hot"), F.col(f"_hot_{v}")).otherwise(F.col(v)).alias(v) for v in values]
     return joined.select(*out)
-
-
-def semi_by_keys(rows: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key occurs in ``keys_df`` (null-safe), without duplicating rows."""
-    alias = {k: f"_key_{k}" for k in keys}
-    right = keys_df.select(*[F.col(k).alias(alias[k]) for k in keys]).distinct()
-    return rows.join(right, _key_condition(rows, alias, keys, right, True), "left_semi")
-
-
-def anti_by_keys(rows: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key does not occur in ``keys_df`` (null-safe)."""
-    alias = {k: f"_key_{k}" for k in keys}
-    right = keys_df.select(*[F.col(k).alias(alias[k]) for k in keys]).distinct()
-    return rows.join(right, _key_condition(rows, alias, keys, right, True), "left_anti")

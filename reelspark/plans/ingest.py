@@ -14,7 +14,7 @@ from reelspark.plans import inputs
 from reelspark.session import table_path
 from reelspark.sources.lines import (latest_release, parse_movie_lines, parse_rating_lines,
                                      rating_file_summary)
-from reelspark.sources.snapshot import input_fingerprint, load_or_build
+from reelspark.sources.snapshot import input_fingerprint, load_or_build, materialize
 from reelspark.sources.store import VersionedTable
 from reelspark.sources.tables import table_location
 
@@ -32,44 +32,56 @@ def rating_catalogue_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse rating drops; accepted rows and the quarantine (raw text, file) are written."""
-    path = table_location(data_dir, "rating_lines")
+    """Parse rating drops into the four-column schema.
 
+    Written once per drop: ``accepted`` (typed rows to append to the ratings
+    store), ``quarantine`` (rejected lines with their raw text and file) and
+    ``parsed`` (every line with its outcome, which this query returns).
+    """
     def build():
-        parsed = parse_rating_lines(_lines(spark, data_dir, "rating_lines"))
-        return {"parsed": parsed}
-
-    tables, _ = load_or_build(spark, "rating_lines_ingest", [path], build, ["parsed"],
-                              partition_by={"parsed": "accepted"})
-    parsed = tables["parsed"].withColumn("accepted", F.col("accepted").cast("boolean"))
-    return parsed.select("line_id", "source_file", "user_id", "movie_id", "rating", "rated_at",
-                         "accepted")
+        parsed = materialize(parse_rating_lines(_lines(spark, data_dir, "rating_lines")),
+                             "parsed_rating_lines")
+        return {
+            "parsed": parsed.drop("line", "empty"),
+            "accepted": parsed.where("accepted").select(
+                "line_id", "source_file", "user_id", "movie_id", "rating", "rated_at"),
+            "quarantine": parsed.where(~F.col("accepted")).select(
+                "line_id", "source_file", "line")}
+
+    tables, _ = load_or_build(spark, "rating_lines_ingest",
+                              [table_location(data_dir, "rating_lines")], build,
+                              ["parsed", "accepted", "quarantine"])
+    return tables["parsed"].select("line_id", "source_file", "user_id", "movie_id", "rating",
+                                   "rated_at", "accepted")
 
 
 def accepted_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_rating_lines(_lines(spark, data_dir, "rating_lines")).where("accepted")
 
 
-def quarantined_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rating lines with their raw text and file."""
-    return parse_rating_lines(_lines(spark, data_dir, "rating_lines")).where(
-        ~F.col("accepted")).select("line_id", "source_file", "line")
-
-
 def rating_lines_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rating drop file: lines read, accepted, rejected, empty and repeated."""
     return rating_file_summary(parse_rating_lines(_lines(spark, data_dir, "rating_lines")))
 
 
 def movie_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse a catalogue release; accepted rows and rejected raw lines are written."""
-    path = table_location(data_dir, "movie_lines")
-    tables, _ = load_or_build(
-        spark, "movie_lines_ingest", [path],
-        lambda: {"parsed": parse_movie_lines(_lines(spark, data_dir, "movie_lines"))},
-        ["parsed"], partition_by={"parsed": "accepted"})
-    parsed = tables["parsed"].withColumn("accepted", F.col("accepted").cast("boolean"))
-    return parsed.select("line_id", "source_file", "movie_id", "title", "genres", "accepted")
+    """Parse a catalogue release; the accepted rows (the parsed release) and the rejected
+    lines with their raw text are written once per release."""
+    def build():
+        parsed = materialize(parse_movie_lines(_lines(spark, data_dir, "movie_lines")),
+                             "parsed_movie_lines")
+        return {
+            "parsed": parsed.drop("line"),
+            "release": parsed.where("accepted").select(
+                "line_id", "source_file", "movie_id", "title", "genres"),
+            "quarantine": parsed.where(~F.col("accepted")).select(
+                "line_id", "source_file", "line")}
+
+    tables, _ = load_or_build(spark, "movie_lines_ingest",
+                              [table_location(data_dir, "movie_lines")], build,
+                              ["parsed", "release", "quarantine"])
+    return tables["parsed"].select("line_id", "source_file", "movie_id", "title", "genres",
+                                   "accepted")
 
 
 def _release(spark: SparkSession, data_dir: str) -> DataFrame:

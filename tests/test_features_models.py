@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reelspark.functions.numerics import student_t_two_sided_p
 from reelspark.operators.features import FEATURES, in_sample_features

@@ -1,7 +1,6 @@
 """Merges change nothing when rerun; parsers handle the awkward line shapes."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelspark.plans import ingest
 from reelspark.session import table_path
