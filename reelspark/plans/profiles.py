@@ -159,9 +159,13 @@ def harsh_active_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct users, movies and pairs (0.5% relative standard error)."""
+    """HyperLogLog++ distinct users, movies and pairs.
+
+    A requested relative standard error of 0.75% selects 2^15 registers, whose
+    actual error is about 0.57%, so a 2% bound holds far beyond two standard errors.
+    """
     r = inputs.ratings(spark, data_dir)
-    rsd = 0.005
+    rsd = 0.0075
     return r.agg(F.approx_count_distinct("user_id", rsd).alias("n_users"),
                  F.approx_count_distinct("movie_id", rsd).alias("n_movies"),
                  F.approx_count_distinct(F.struct("user_id", "movie_id"), rsd).alias("n_pairs"))
