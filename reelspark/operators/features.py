@@ -107,12 +107,22 @@ class RatingFeatures:
 
     def fit(self, labelled: DataFrame) -> RatingFeatureModel:
         keep = materialize if self.materialize else (lambda df, name: df)
-        movie_stats = keep(labelled.groupBy("movie_id").agg(
-            F.avg("rating").alias("movie_mean_rating"), F.count("*").alias("movie_rows")),
-            "movie_stats")
-        cells = labelled.groupBy("genres", "user_id").agg(
-            F.count("*").alias("cell_rows"), F.count("rating").alias("cell_rated"),
-            F.sum("rating").alias("cell_sum"), F.min("movie_id").alias("first_movie"))
+        # One scan feeds both statistics: grouping sets expand each row once per set
+        # before the partial aggregation, instead of reading the table twice.
+        # grouping_id bits (movie_id, genres, user_id): 3 = per movie, 4 = per cell.
+        both = keep(labelled.groupingSets(
+            [["movie_id"], ["genres", "user_id"]], "movie_id", "genres", "user_id").agg(
+            F.count("*").alias("n_rows"), F.count("rating").alias("n_rated"),
+            F.sum("rating").alias("rating_sum"), F.min("movie_id").alias("first_movie"),
+            F.grouping_id().alias("_set")), "grouped_stats")
+        per_movie = both.where(F.col("_set") == 3)
+        movie_stats = keep(per_movie.select(
+            "movie_id", (F.col("rating_sum") / F.col("n_rated")).alias("movie_mean_rating"),
+            F.col("n_rows").alias("movie_rows")), "movie_stats")
+        cells = both.where(F.col("_set") == 4).select(
+            "genres", "user_id", F.col("n_rows").alias("cell_rows"),
+            F.col("n_rated").alias("cell_rated"), F.col("rating_sum").alias("cell_sum"),
+            "first_movie")
         user_stats = cells.groupBy("user_id").agg(
             (F.sum("cell_sum") / F.sum("cell_rated")).alias("user_mean_rating"),
             F.sum("cell_rows").alias("user_rows"))

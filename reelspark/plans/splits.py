@@ -31,7 +31,9 @@ def _sources(data_dir: str) -> list[str]:
 
 def build_outer_split(joined: DataFrame, seed: int = 1, fraction: float = 0.1) -> DataFrame:
     """Joined rows labelled 'development' or 'validation' by the repaired hold-out."""
-    flagged = stratified_holdout(joined.select(*SPLIT_COLUMNS), fraction, seed)
+    # The repair reads the flags three times (users, movies, rows): write them once.
+    flagged = materialize(stratified_holdout(joined.select(*SPLIT_COLUMNS), fraction, seed),
+                          "holdout_flags")
     return cold_start_repair(flagged)
 
 
