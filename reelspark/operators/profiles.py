@@ -292,33 +292,41 @@ def harsh_active_users(ratings: DataFrame, mean_below: float = 3.0,
 
 
 def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Rows of the ratings table breaking each expectation of the source schema."""
+    """Rows of the ratings table breaking each expectation of the source schema.
+
+    One scan: rows are grouped by all four columns (nulls equal) and rolled up
+    to (user, movie), so repeated rows and repeated keys fall out of the group
+    counts, and every row-level check is summed with its group's weight.
+    """
     r, t = F.col("rating"), F.col("rated_at")
     in_range = (r >= F.lit(0.5)) & (r <= F.lit(5.0))
-    base = ratings.agg(
-        F.count_if(r.isNull()).alias("null_rating"),
-        F.count_if(r.isNotNull() & ~in_range).alias("rating_out_of_range"),
-        F.count_if(in_range & ~is_half_star(r)).alias("rating_off_step"),
-        F.count_if(t.isNull()).alias("null_rated_at"),
-        F.count_if(t.isNotNull() & ((t < F.lit(SPAN_START)) | (t >= F.lit(SPAN_END))))
-        .alias("rated_at_out_of_span"),
-        F.count_if(F.col("user_id") == F.lit(0)).alias("user_zero"),
-        F.count("*").alias("n_rows"))
-    distinct_rows = ratings.groupBy("user_id", "movie_id", "rating", "rated_at").count().agg(
-        F.count("*").alias("distinct_rows"))
-    distinct_keys = ratings.groupBy("user_id", "movie_id").count().agg(
-        F.count("*").alias("distinct_keys"))
-    orphans = ratings.join(movies.select("movie_id"), "movie_id", "left_anti").agg(
-        F.count("*").alias("orphan_movie"))
-    n_distinct_rows = distinct_rows.first()[0]
-    n_distinct_keys = distinct_keys.first()[0]
-    n_orphans = orphans.first()[0]
-    wide = base.select("*", (F.col("n_rows") - F.lit(n_distinct_rows)).alias("repeated_row"),
-                       (F.col("n_rows") - F.lit(n_distinct_keys)).alias("repeated_key"),
-                       F.lit(n_orphans).cast("long").alias("orphan_movie"))
+    row_checks = {
+        "null_rating": r.isNull(),
+        "rating_out_of_range": r.isNotNull() & ~in_range,
+        "rating_off_step": in_range & ~is_half_star(r),
+        "null_rated_at": t.isNull(),
+        "rated_at_out_of_span": t.isNotNull() & ((t < F.lit(SPAN_START)) | (t >= F.lit(SPAN_END))),
+        "user_zero": F.col("user_id") == F.lit(0),
+    }
+    rows = ratings.groupBy("user_id", "movie_id", "rating", "rated_at").agg(
+        F.count("*").alias("_n"))
+    weighted = {k: F.sum(F.when(F.coalesce(c, F.lit(False)), F.col("_n")).otherwise(F.lit(0)))
+                for k, c in row_checks.items()}
+    keys = rows.groupBy("user_id", "movie_id").agg(
+        F.sum("_n").alias("_rows"), F.count("*").alias("_distinct_rows"),
+        *[v.alias(k) for k, v in weighted.items()])
+    known = movies.select("movie_id", F.lit(True).alias("_known")).distinct()
+    keys = keys.join(known, "movie_id", "left")
+    wide = keys.agg(
+        *[F.sum(k).alias(k) for k in row_checks],
+        (F.sum("_rows") - F.sum("_distinct_rows")).alias("repeated_row"),
+        (F.sum("_rows") - F.count("*")).alias("repeated_key"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("_rows")).otherwise(F.lit(0)))
+        .alias("orphan_movie"))
     checks = ["null_rating", "rating_out_of_range", "rating_off_step", "null_rated_at",
               "rated_at_out_of_span", "repeated_row", "repeated_key", "orphan_movie", "user_zero"]
-    return _stack(wide, checks, [[c] for c in checks], "check", ["n_rows"])
+    typed = wide.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in checks])
+    return _stack(typed, checks, [[c] for c in checks], "check", ["n_rows"])
 
 
 def rating_histogram(ratings: DataFrame, bins: int = 30) -> DataFrame:
