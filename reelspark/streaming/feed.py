@@ -8,8 +8,7 @@ delivered twice, the copy arriving later with identical content otherwise.
   quarantine with a reason.  It runs as ``foreachBatch``: within a micro-batch
   the earliest copy wins by aggregation; across batches an event already
   written is dropped by a join against the stored ids, which are partitioned
-  by id range so dynamic partition pruning reads only the ranges the batch
-  touches.  Each batch's output goes to its own ``batch_id=`` folder written
+  by id range, and only the ranges the batch touches are read.  Each batch's output goes to its own ``batch_id=`` folder written
   in overwrite mode, so a batch replayed after a failure replaces its partial
   output instead of duplicating it, and the checkpoint makes restarts resume.
 * Running aggregates (per movie, per user, per event day, per arrival day,
@@ -40,6 +39,8 @@ from reelspark.sources.tables import FEED_SCHEMA
 
 FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "event_time", "arrival_time"]
 ID_RANGE_BITS = 20
+# Most id ranges a batch may list for partition pruning; beyond it the stored ids are joined whole.
+MAX_LISTED_RANGES = 10_000
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "rating_feed*.parquet",
@@ -91,18 +92,26 @@ class FeedIngest:
         return self.spark.read.parquet(path).drop("batch_id") if path_exists(self.spark, path) \
             else None
 
-    def _seen_ids(self, batch_id: int) -> DataFrame | None:
+    def _seen_ids(self, batch_id: int, ranges: list[int] | None) -> DataFrame | None:
+        """Stored event ids of earlier batches, read only from the batch's id ranges."""
         path = f"{self.location}/events"
         if not path_exists(self.spark, path):
             return None
-        stored = self.spark.read.parquet(path)
-        return stored.where(F.col("batch_id") != F.lit(batch_id)).select("id_range", "event_id")
+        stored = self.spark.read.parquet(path).where(F.col("batch_id") != F.lit(batch_id))
+        if ranges is not None:
+            stored = stored.where(F.col("id_range").isin(ranges))
+        return stored.select("id_range", "event_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         first = earliest_delivery(batch).withColumn(
             "id_range", F.shiftright(F.col("event_id"), ID_RANGE_BITS))
-        seen = self._seen_ids(batch_id)
+        # Event ids grow with time, so a batch touches few id ranges; listing them lets
+        # the scan of stored ids skip every other partition.
+        listed = [r[0] for r in first.select("id_range").distinct().limit(MAX_LISTED_RANGES + 1)
+                  .collect()]
+        ranges = listed if len(listed) <= MAX_LISTED_RANGES else None
+        seen = self._seen_ids(batch_id, ranges)
         if seen is not None:
             repeats = seen.join(first.select("id_range", "event_id"), ["id_range", "event_id"])
             first = first.join(repeats, ["id_range", "event_id"], "left_anti")
