@@ -8,9 +8,10 @@ delivered twice, the copy arriving later with identical content otherwise.
   quarantine with a reason.  It runs as ``foreachBatch``: within a micro-batch
   the earliest copy wins by aggregation; across batches an event already
   written is dropped by a join against the stored ids, which are partitioned
-  by id range, and only the ranges the batch touches are read.  Each batch's output goes to its own ``batch_id=`` folder written
-  in overwrite mode, so a batch replayed after a failure replaces its partial
-  output instead of duplicating it, and the checkpoint makes restarts resume.
+  by id range, and only the ranges the batch touches are read.  Each batch's
+  output goes to its own ``batch_id=`` folder written in overwrite mode, so a
+  batch replayed after a failure replaces its partial output instead of
+  duplicating it, and the checkpoint makes restarts resume.
 * Running aggregates (per movie, per user, per event day, per arrival day,
   per title) are maintained by the same job from the exact first deliveries:
   each micro-batch writes mergeable partial aggregates (counts, sums, minima,
