@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans import inputs
 from reelspark.session import table_path
-from reelspark.sources.store import VersionedTable
+from reelspark.sources.store import MergeOnReadTable
 from reelspark.sources.tables import table_location
 from reelspark.streaming import feed as S
 
 
+# Delta batches after which the merged ratings are compacted into a new base.
+COMPACT_AFTER = 32
+
+
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_feed_stream(spark, data_dir, "rating_feed.parquet")
 
@@ -71,10 +75,13 @@ def feed_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.top_titles(counts, 10).select("title", "n_events", "rank")
 
 
-def feed_merge_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_merge_into_ratings(spark: SparkSession, data_dir: str,
+                            compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Ratings table with valid feed events upserted, latest per user and movie."""
     home = _home(spark, data_dir, "merge")
-    store = VersionedTable(spark, f"{home}/ratings")
-    S.merge_feed_into_ratings(spark, _feed_stream(spark, data_dir), store,
-                              lambda: inputs.ratings(spark, data_dir), f"{home}/checkpoint")
-    return store.read()
+    table = MergeOnReadTable(spark, f"{home}/ratings")
+    S.merge_feed_into_ratings(spark, _feed_stream(spark, data_dir), table, f"{home}/checkpoint")
+    ratings = inputs.ratings(spark, data_dir)
+    if table.delta_batches() >= compact_after:
+        table.compact(ratings, S.resolve_feed)
+    return table.read(ratings, S.resolve_feed)

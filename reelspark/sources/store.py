@@ -1,4 +1,4 @@
-"""A table kept as numbered versions, for merges that update a table in place.
+"""Tables updated in place: numbered versions, and merge-on-read deltas.
 
 Each merge writes a new version folder, a file naming the fingerprint of
 what was applied, and then its ``_COMPLETE`` marker.  Readers take the newest complete
@@ -44,3 +44,60 @@ class VersionedTable:
         fs.create(jpath, True).close()
         write_marker(self.spark, version, fingerprint)
         return self.spark.read.parquet(f"{version}/data")
+
+
+class MergeOnReadTable:
+    """A keyed table updated by appending deltas, resolved when read.
+
+    Each update batch writes only its own rows to ``deltas/batch_id=<n>`` (in
+    overwrite mode, so a replayed batch replaces itself), which costs the size
+    of the batch rather than of the table.  Reading resolves the newest row per
+    key over the base and every delta not yet compacted; ``compact`` writes
+    that resolution as a new base version (a :class:`VersionedTable`) that
+    records the last batch it contains.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.base = VersionedTable(spark, f"{self.location}/base")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.location}/deltas/batch_id={batch_id}")
+
+    def compacted_through(self) -> int:
+        """Last batch id folded into the current base (-1 when none)."""
+        version = self.base.current()
+        if version is None:
+            return -1
+        fs, jpath = _fs(self.spark, version)
+        found = [s.getPath().getName() for s in fs.listStatus(jpath)
+                 if s.getPath().getName().startswith(f"{APPLIED}through-")]
+        return max((int(n.rsplit("-", 1)[1]) for n in found), default=-1)
+
+    def deltas(self) -> DataFrame | None:
+        path = f"{self.location}/deltas"
+        if not path_exists(self.spark, path):
+            return None
+        through = self.compacted_through()
+        return self.spark.read.parquet(path).where(f"batch_id > {through}")
+
+    def delta_batches(self) -> int:
+        d = self.deltas()
+        return 0 if d is None else d.select("batch_id").distinct().count()
+
+    def read(self, source: DataFrame, resolve) -> DataFrame:
+        """``resolve(base, deltas)`` applied to the current base (or ``source``) and deltas."""
+        base = self.base.read()
+        base = source if base is None else base
+        deltas = self.deltas()
+        return base if deltas is None else resolve(base, deltas.drop("batch_id"))
+
+    def compact(self, source: DataFrame, resolve) -> None:
+        deltas = self.deltas()
+        if deltas is None:
+            return
+        last = deltas.agg({"batch_id": "max"}).first()[0]
+        if last is None:
+            return
+        self.base.commit(self.read(source, resolve), f"through-{last}")

@@ -19,15 +19,14 @@ delivered twice, the copy arriving later with identical content otherwise.
   ``batch_id=`` folder, and the current value is their sum over batches.
   The stream's progress lives in the checkpoint, its aggregates in those
   tables, so both survive restarts; old batches can be compacted by summing.
-* :func:`merge_feed_into_ratings` merges each batch into the versioned
-  ratings store; the merge is idempotent, so replaying a batch changes
-  nothing.
+* :func:`merge_feed_into_ratings` appends each batch's valid events to a
+  merge-on-read ratings table: a batch costs its own size, a replayed batch
+  replaces its own delta, reads resolve the newest rating per key, and
+  compaction folds the deltas into a new base version.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.columns import is_half_star
 from reelspark.operators.merge import upsert_latest
 from reelspark.sources.snapshot import path_exists
-from reelspark.sources.store import VersionedTable
+from reelspark.sources.store import MergeOnReadTable
 from reelspark.sources.tables import FEED_SCHEMA
 
 FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "event_time", "arrival_time"]
@@ -218,27 +217,25 @@ def top_titles(counts: DataFrame, n: int = 10) -> DataFrame:
     return top_with_ties(counts, "n_events", n, "rank")
 
 
-def merge_feed_into_ratings(spark: SparkSession, stream: DataFrame, store: VersionedTable,
-                            base: Callable[[], DataFrame], checkpoint: str) -> None:
-    """Merge every micro-batch of valid events into the ratings store.
+def merge_feed_into_ratings(spark: SparkSession, stream: DataFrame, table: MergeOnReadTable,
+                            checkpoint: str) -> None:
+    """Append every micro-batch's valid first deliveries to the merge-on-read ratings table.
 
-    A batch is recorded in the new version's fingerprint, so a batch replayed
-    after its version was committed writes nothing; replaying an uncommitted
-    batch merges it once.
+    A batch writes only its own rows (``user_id, movie_id, rating, rated_at,
+    event_id``), so its cost does not grow with the table; a replayed batch
+    overwrites its own delta.
     """
-    tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fingerprint = f"feed-{tag}-batch-{batch_id}"
-        if store.applied(fingerprint):
-            return
-        current = store.read()
-        ratings = current if current is not None else base()
+    def append(batch: DataFrame, batch_id: int) -> None:
         first = earliest_delivery(batch).where(is_half_star("rating"))
-        rows = first.select("user_id", "movie_id", "rating",
-                            F.col("event_time").cast("long").alias("rated_at"), "event_id")
-        store.commit(upsert_latest(ratings, rows, "event_id"), fingerprint)
+        table.append(first.select("user_id", "movie_id", "rating",
+                                  F.col("event_time").cast("long").alias("rated_at"),
+                                  "event_id"), batch_id)
 
-    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
+
+
+def resolve_feed(ratings: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Newest rating per (user, movie) over the ratings and the feed deltas."""
+    return upsert_latest(ratings, deltas, "event_id")

@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelspark.operators.ranking import top_with_ties
-from reelspark.sources.store import VersionedTable
+from reelspark.plans import reference_sql
+from reelspark.sources.store import MergeOnReadTable
 from reelspark.streaming import feed as S
 from tests.support import data_dir, duckdb_frame, rows_of, spark_rows, assert_same_rows
 
@@ -55,18 +56,32 @@ def test_dedup_survives_batches_and_restart(spark, tmp_path):
     assert stats.agg(F.sum("n_events")).first()[0] == len(expected)
 
 
-def test_feed_merge_is_idempotent_per_batch(spark, tmp_path):
-    folder = "sf0.001"
+def test_feed_merge_replay_and_compaction(spark, tmp_path):
+    folder = "odd"
     ratings = spark.read.parquet(os.path.join(data_dir(folder), "ratings.parquet"))
-    store = VersionedTable(spark, str(tmp_path / "store"))
-    stream = S.read_feed_stream(spark, data_dir(folder), "rating_feed.parquet")
-    ck = str(tmp_path / "ck")
-    S.merge_feed_into_ratings(spark, stream, store, lambda: ratings, ck)
-    first = store.current()
-    S.merge_feed_into_ratings(spark, stream, store, lambda: ratings, ck)
-    assert store.current() == first
-    merged = store.read()
-    assert merged.count() == merged.select("user_id", "movie_id").distinct().count()
+    landing, stream_dir = str(tmp_path / "landing"), tmp_path / "stream"
+    os.makedirs(stream_dir)
+    files = _land(spark, folder, 4, landing)
+    for i, f in enumerate(files):
+        os.link(f, stream_dir / f"feed-{i:03d}.parquet")
+    table = MergeOnReadTable(spark, str(tmp_path / "merged"))
+    stream = S.read_feed_stream(spark, str(stream_dir), "feed-*.parquet", 1)
+    S.merge_feed_into_ratings(spark, stream, table, str(tmp_path / "ck"))
+    assert table.delta_batches() == 4
+    cols = ["user_id", "movie_id", "rating", "rated_at"]
+    merged = sorted(spark_rows(table.read(ratings, S.resolve_feed), cols), key=str)
+    # A replayed batch replaces its own delta.
+    batch = spark.read.parquet(files[1])
+    first = S.earliest_delivery(batch).where(S.is_half_star("rating"))
+    table.append(first.select("user_id", "movie_id", "rating",
+                              F.col("event_time").cast("long").alias("rated_at"), "event_id"), 1)
+    assert sorted(spark_rows(table.read(ratings, S.resolve_feed), cols), key=str) == merged
+    table.compact(ratings, S.resolve_feed)
+    assert table.compacted_through() == 3 and table.delta_batches() == 0
+    compacted = spark_rows(table.read(ratings, S.resolve_feed), cols)
+    assert sorted(compacted, key=str) == merged
+    expected = duckdb_frame(reference_sql("feed_merge_into_ratings"), data_dir(folder))
+    assert_same_rows(compacted, rows_of(expected, cols), cols)
 
 
 def test_top_with_ties_keeps_boundary(spark):
