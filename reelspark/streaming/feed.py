@@ -27,6 +27,7 @@ delivered twice, the copy arriving later with identical content otherwise.
 
 from __future__ import annotations
 
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from reelspark.sources.tables import FEED_SCHEMA
 
 FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "event_time", "arrival_time"]
 ID_RANGE_BITS = 20
+ROWS_PER_FILE = 1_000_000
 # Most id ranges a batch may list for partition pruning; beyond it the stored ids are joined whole.
 MAX_LISTED_RANGES = 10_000
 
@@ -104,6 +106,9 @@ class FeedIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        # Adaptive execution does not coalesce shuffles inside a micro-batch, so the
+        # batch's outputs are sized by its row count (about a million rows a file).
+        files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
         first = earliest_delivery(batch).withColumn(
             "id_range", F.shiftright(F.col("event_id"), ID_RANGE_BITS))
         # Event ids grow with time, so a batch touches few id ranges; listing them lets
@@ -115,20 +120,22 @@ class FeedIngest:
         if seen is not None:
             repeats = seen.join(first.select("id_range", "event_id"), ["id_range", "event_id"])
             first = first.join(repeats, ["id_range", "event_id"], "left_anti")
-        first = first.persist()
+        first = first.coalesce(files).persist()
         first.write.mode("overwrite").partitionBy("id_range").parquet(
             f"{self.location}/events/batch_id={batch_id}")
         checked = first.join(self.movies, "movie_id", "left").withColumn(
             "_known", F.coalesce(F.col("_known"), F.lit(False))).withColumn(
             "reason", quarantine_reason())
         checked = checked.persist()
-        checked.where(F.col("reason").isNotNull()).select("event_id", "reason").write.mode(
+        checked.where(F.col("reason").isNotNull()).select("event_id", "reason").coalesce(
+            files).write.mode(
             "overwrite").parquet(f"{self.location}/quarantine/batch_id={batch_id}")
-        checked.where(F.col("reason").isNull()).select(*FEED_COLUMNS).write.mode(
+        checked.where(F.col("reason").isNull()).select(*FEED_COLUMNS).coalesce(files).write.mode(
             "overwrite").parquet(f"{self.location}/valid/batch_id={batch_id}")
         titled = first.join(self.titles, "movie_id", "left")
         for name, part in batch_partials(first, titled).items():
-            part.write.mode("overwrite").parquet(f"{self.location}/{name}/batch_id={batch_id}")
+            part.coalesce(files).write.mode("overwrite").parquet(
+                f"{self.location}/{name}/batch_id={batch_id}")
         for df in (checked, first, batch):
             df.unpersist()
 
@@ -226,10 +233,13 @@ def merge_feed_into_ratings(spark: SparkSession, stream: DataFrame, table: Merge
     overwrites its own delta.
     """
     def append(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_delivery(batch).where(is_half_star("rating"))
+        batch = batch.persist()
+        files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
+        first = earliest_delivery(batch).where(is_half_star("rating")).coalesce(files)
         table.append(first.select("user_id", "movie_id", "rating",
                                   F.col("event_time").cast("long").alias("rated_at"),
                                   "event_id"), batch_id)
+        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
