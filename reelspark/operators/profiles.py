@@ -354,3 +354,33 @@ def rating_histogram(ratings: DataFrame, bins: int = 30) -> DataFrame:
                     ((F.col("k") - F.lit(0.5)) * w).alias("x_min"),
                     ((F.col("k") + F.lit(0.5)) * w).alias("x_max"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+
+
+def cohort_profile(ratings: DataFrame, mean_below: float = 3.0,
+                   rank_fraction: float = 0.9) -> DataFrame:
+    """The harsh, active cohort against all users: size, activity and ratings.
+
+    One row per population ('all_users', 'cohort'): n_users, total_ratings (the
+    source's row count), mean_activity (per user), mean_of_user_means
+    (unweighted) and rating_mean (over the population's non-null ratings).
+    """
+    users = ratings.groupBy("user_id").agg(
+        source_count().alias("total"), F.count("rating").alias("n_rated"),
+        F.sum("rating").alias("rating_sum"), F.avg("rating").alias("user_mean"))
+    cohort = harsh_active_users(ratings, mean_below, rank_fraction).select(
+        "user_id", F.lit(True).alias("in_cohort"))
+    flagged = users.join(cohort, "user_id", "left")
+    populations = F.array(F.struct(F.lit("all_users").alias("population"),
+                                   F.lit(True).alias("member")),
+                          F.struct(F.lit("cohort").alias("population"),
+                                   F.coalesce(F.col("in_cohort"), F.lit(False)).alias("member")))
+    exploded = flagged.select("*", F.inline(populations)).where("member")
+    profile = exploded.groupBy("population").agg(
+        F.count("*").alias("n_users"), F.sum("total").alias("total_ratings"),
+        F.avg("total").alias("mean_activity"), F.avg("user_mean").alias("mean_of_user_means"),
+        (F.sum("rating_sum") / F.sum("n_rated")).alias("rating_mean"))
+    names = ratings.sparkSession.createDataFrame([("all_users",), ("cohort",)], "population string")
+    return names.join(profile, "population", "left").select(
+        "population", F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
+        F.coalesce("total_ratings", F.lit(0)).cast("long").alias("total_ratings"),
+        "mean_activity", "mean_of_user_means", "rating_mean")

@@ -240,3 +240,8 @@ def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
         df.write.parquet(path)
         out.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(out, "section string, n_rows long, location string")
+
+
+def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, activity and ratings of the harsh, active cohort against all users."""
+    return P.cohort_profile(inputs.ratings(spark, data_dir))
