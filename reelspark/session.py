@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import uuid
@@ -59,10 +60,25 @@ def warehouse_dir(spark: SparkSession) -> str:
     return base.rstrip("/") + "/reelspark-tables"
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this package's source, so tables written by other code are never reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
 def input_digest(*paths: str) -> str:
-    """Short stable digest of input locations, to keep tables of different inputs apart."""
+    """Short stable digest of input locations and of this code, to keep tables of
+    different inputs, or written by different code, apart."""
     text = "\n".join(os.path.abspath(p) if "://" not in p else p for p in paths)
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1(f"{code_digest()}\n{text}".encode("utf-8")).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, name: str, *inputs: str) -> str:

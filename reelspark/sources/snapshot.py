@@ -21,7 +21,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelspark.session import warehouse_dir
+from reelspark.session import code_digest, warehouse_dir
 
 MARKER = "_COMPLETE"
 
@@ -46,7 +46,8 @@ def write_marker(spark: SparkSession, folder: str, text: str = "") -> None:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of input locations with their total size, file count and modification time."""
+    """Digest of input locations with their total size, file count and modification time,
+    and of this code."""
     parts = []
     for p in paths:
         fs, jpath = _fs(spark, p)
@@ -57,6 +58,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
                          f"{summary.getFileCount()}|{status.getModificationTime()}")
         else:
             parts.append(f"{p}|missing")
+    parts.append(code_digest())
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
 

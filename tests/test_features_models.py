@@ -12,6 +12,8 @@ from reelspark.operators.regression import fit_linear
 from reelspark.plans import modelling
 from tests.support import data_dir
 
+# Made-up catalogue and ratings for the test: shared titles, two years, no year, a
+# rated movie missing from the catalogue.
 CATALOGUE = [
     (1, "Alpha (1995)", "Drama"), (2, "Beta (1999)", "Drama"),
     (3, "Gamma (1984) (2001)", "Drama"), (4, "Delta (2003)", "Drama"),
