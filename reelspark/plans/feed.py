@@ -34,6 +34,8 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> S.FeedIngest:
     home = _home(spark, data_dir, "ingest")
     job = S.FeedIngest(spark, f"{home}/tables", inputs.movies(spark, data_dir))
     job.run(_feed_stream(spark, data_dir), f"{home}/checkpoint")
+    if job.batches_since_compaction() >= COMPACT_AFTER:
+        job.compact()
     return job
 
 

@@ -65,16 +65,21 @@ class MergeOnReadTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.location}/deltas/batch_id={batch_id}")
 
-    def compacted_through(self) -> int:
-        """Last batch id folded into the current base (-1 when none)."""
-        version = self.base.current()
+    @staticmethod
+    def through(table: VersionedTable) -> int:
+        """Last batch id recorded by the current version of ``table`` (-1 when none)."""
+        version = table.current()
         if version is None:
             return -1
-        fs, jpath = _fs(self.spark, version)
+        fs, jpath = _fs(table.spark, version)
         found = [s.getPath().getName() for s in fs.listStatus(jpath)
                  if s.getPath().getName().startswith(f"{APPLIED}through-")]
         return max((int(n.rsplit("-", 1)[1]) for n in found), default=-1)
 
+    def compacted_through(self) -> int:
+        """Last batch id folded into the current base (-1 when none)."""
+        return self.through(self.base)
+
     def deltas(self) -> DataFrame | None:
         path = f"{self.location}/deltas"
         if not path_exists(self.spark, path):

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.columns import is_half_star
 from reelspark.operators.merge import upsert_latest
 from reelspark.sources.snapshot import path_exists
-from reelspark.sources.store import MergeOnReadTable
+from reelspark.sources.store import MergeOnReadTable, VersionedTable
 from reelspark.sources.tables import FEED_SCHEMA
 
 FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "event_time", "arrival_time"]
@@ -89,10 +89,49 @@ class FeedIngest:
         self.movies = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
         self.titles = movies.select("movie_id", "title")
 
+    def _compacted(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.location}/compacted/{name}")
+
+    def _through(self, name: str) -> int:
+        return MergeOnReadTable.through(self._compacted(name))
+
     def table(self, name: str) -> DataFrame:
+        """A job table: its compacted base plus every later batch."""
         path = f"{self.location}/{name}"
-        return self.spark.read.parquet(path).drop("batch_id") if path_exists(self.spark, path) \
-            else None
+        batches = None
+        if path_exists(self.spark, path):
+            batches = self.spark.read.parquet(path).where(
+                F.col("batch_id") > F.lit(self._through(name))).drop("batch_id")
+        base = self._compacted(name).read()
+        if base is None:
+            return batches
+        return base if batches is None else base.unionByName(batches)
+
+    def batches_since_compaction(self) -> int:
+        events = f"{self.location}/events"
+        if not path_exists(self.spark, events):
+            return 0
+        return self.spark.read.parquet(events).where(
+            F.col("batch_id") > F.lit(self._through("events"))).select("batch_id").distinct().count()
+
+    def compact(self) -> None:
+        """Fold every batch written so far into a new compacted base per table.
+
+        Partial aggregates are re-aggregated with their own merge rules and
+        distinct pairs deduplicated, so reads give the same answer from fewer files.
+        """
+        events = f"{self.location}/events"
+        if not path_exists(self.spark, events):
+            return
+        last = self.spark.read.parquet(events).agg(F.max("batch_id")).first()[0]
+        for name in ["events", "valid", "quarantine"] + PARTIALS:
+            if not path_exists(self.spark, f"{self.location}/{name}"):
+                continue
+            if self._through(name) >= last:
+                continue
+            merged = self.table(name)
+            merged = PARTIAL_MERGE[name](merged) if name in PARTIAL_MERGE else merged
+            self._compacted(name).commit(merged, f"through-{last}")
 
     def _seen_ids(self, batch_id: int, ranges: list[int] | None) -> DataFrame | None:
         """Stored event ids of earlier batches, read only from the batch's id ranges."""
@@ -173,6 +212,29 @@ def batch_partials(first: DataFrame, titled: DataFrame, late_seconds: int = 3600
     }
 
 
+def _sum_merge(keys: list[str], sums: list[str], mins: tuple = (), maxes: tuple = ()):
+    def merge(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums],
+                                     *[F.min(c).alias(c) for c in mins],
+                                     *[F.max(c).alias(c) for c in maxes])
+    return merge
+
+
+# How each partial table re-aggregates when batches are compacted.
+PARTIAL_MERGE = {
+    "movie_partials": _sum_merge(["movie_id"], ["n_events", "n_rated", "sum_rating"],
+                                 maxes=("last_event_time",)),
+    "user_partials": _sum_merge(["user_id"], ["n_events", "n_rated", "sum_rating"],
+                                mins=("first_event_time",), maxes=("last_event_time",)),
+    "user_movies": lambda df: df.distinct(),
+    "day_partials": _sum_merge(["window_start"], ["n_events", "n_rated", "sum_rating"]),
+    "day_users": lambda df: df.distinct(),
+    "title_partials": _sum_merge(["title"], ["n_events"]),
+    "late_partials": _sum_merge(["arrival_day"], ["n_events", "n_late"],
+                                maxes=("max_delay_seconds",)),
+}
+
+
 def _mean(n_rated: str = "n_rated", total: str = "sum_rating") -> F.Column:
     return F.when(F.col(n_rated) > 0, F.col(total) / F.col(n_rated))
 

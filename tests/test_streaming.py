@@ -54,6 +54,18 @@ def test_dedup_survives_batches_and_restart(spark, tmp_path):
     assert job.table("events").count() == len(expected)
     stats = S.movie_running_stats(job.table("movie_partials"))
     assert stats.agg(F.sum("n_events")).first()[0] == len(expected)
+    # Compaction folds the batches into bases; every table reads the same afterwards.
+    before = {name: sorted(map(tuple, job.table(name).collect()), key=str)
+              for name in ["events", "quarantine"] + S.PARTIALS}
+    before_users = sorted(map(tuple, S.user_running_activity(
+        job.table("user_partials"), job.table("user_movies")).collect()), key=str)
+    job.compact()
+    assert job.batches_since_compaction() == 0
+    for name in ["events", "quarantine"]:
+        assert sorted(map(tuple, job.table(name).collect()), key=str) == before[name]
+    after_users = sorted(map(tuple, S.user_running_activity(
+        job.table("user_partials"), job.table("user_movies")).collect()), key=str)
+    assert after_users == before_users
 
 
 def test_feed_merge_replay_and_compaction(spark, tmp_path):
