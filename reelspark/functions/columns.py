@@ -39,8 +39,8 @@ def utc_day_of_timestamp(ts: str | Column) -> Column:
     return F.date_from_unix_date(days)
 
 
-def source_count(user_id: str | Column = "user_id") -> Column:
-    """The source's row count: rows whose user id is not 0 (id 0 is a placeholder)."""
+def known_user_rows(user_id: str | Column = "user_id") -> Column:
+    """The count of rows with a real user: rows whose user id is not 0 (id 0 is a placeholder)."""
     return F.count_if(col(user_id) != F.lit(0))
 
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.functions.columns import (is_half_star, release_year, source_count,
+from reelspark.functions.columns import (is_half_star, release_year, known_user_rows,
                                          utc_date, year_matches)
 from reelspark.operators.ranking import (value_counts, with_average_rank,
                                          with_competition_rank, with_value_ranks,
@@ -55,8 +55,8 @@ def overview(ratings: DataFrame) -> DataFrame:
 
 
 def title_totals(joined: DataFrame) -> DataFrame:
-    """Per title (exact text, null one group): the source's row count and mean rating."""
-    return joined.groupBy("title").agg(source_count().alias("total_ratings"),
+    """Per title (exact text, null one group): the count of rows with a real user and mean rating."""
+    return joined.groupBy("title").agg(known_user_rows().alias("total_ratings"),
                                        F.avg("rating").alias("mean_rating"))
 
 
@@ -77,8 +77,8 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
 
 
 def user_totals(ratings: DataFrame) -> DataFrame:
-    """Per user: the source's row count and mean rating."""
-    return ratings.groupBy("user_id").agg(source_count().alias("total_ratings"),
+    """Per user: the count of rows with a real user and mean rating."""
+    return ratings.groupBy("user_id").agg(known_user_rows().alias("total_ratings"),
                                           F.avg("rating").alias("mean_rating"))
 
 
@@ -88,11 +88,11 @@ def user_profile(ratings: DataFrame) -> DataFrame:
 
 
 def genre_profile(joined: DataFrame) -> DataFrame:
-    """Per whole genres string: mean, sample sd, source count and rank of the mean."""
+    """Per whole genres string: mean, sample sd, count of rows with a real user and rank of the mean."""
     stats = joined.groupBy("genres").agg(
         F.avg("rating").alias("mean_rating"),
         F.stddev_samp("rating").alias("sd_rating"),
-        source_count().alias("total_ratings"))
+        known_user_rows().alias("total_ratings"))
     return with_average_rank(stats, "mean_rating", "mean_rank")
 
 
@@ -102,8 +102,8 @@ def with_release_year(movies: DataFrame) -> DataFrame:
 
 
 def release_year_profile(joined_with_year: DataFrame) -> DataFrame:
-    """Per release year (null included): source count and mean rating."""
-    return joined_with_year.groupBy("year").agg(source_count().alias("total_ratings"),
+    """Per release year (null included): count of rows with a real user and mean rating."""
+    return joined_with_year.groupBy("year").agg(known_user_rows().alias("total_ratings"),
                                                 F.avg("rating").alias("mean_rating"))
 
 
@@ -187,8 +187,8 @@ def calendar_profile(ratings: DataFrame) -> DataFrame:
 
 
 def rating_frequency(ratings: DataFrame) -> DataFrame:
-    """How often each rating value is given (source count), with its share; all values."""
-    counts = ratings.groupBy("rating").agg(source_count().alias("n_given"))
+    """How often each rating value is given (rows with a real user), with its share; all values."""
+    counts = ratings.groupBy("rating").agg(known_user_rows().alias("n_given"))
     total = F.sum("n_given").over(Window.partitionBy())
     return counts.withColumn("share", F.col("n_given") / total).orderBy(F.desc("n_given"))
 
@@ -212,7 +212,7 @@ def user_genre_rows(joined: DataFrame, genres: str = "Horror", user_id: int | No
 
 
 def most_rated_title(joined: DataFrame) -> DataFrame:
-    """The title with the most source-counted rows; ties to the smallest title, null last."""
+    """The title with the most rows with a real user; ties to the smallest title, null last."""
     return (title_totals(joined).orderBy(F.desc("total_ratings"), F.asc_nulls_last("title"))
             .limit(1).select("title", "total_ratings"))
 
@@ -361,11 +361,11 @@ def cohort_profile(ratings: DataFrame, mean_below: float = 3.0,
     """The harsh, active cohort against all users: size, activity and ratings.
 
     One row per population ('all_users', 'cohort'): n_users, total_ratings (the
-    source's row count), mean_activity (per user), mean_of_user_means
+    count of rows with a real user), mean_activity (per user), mean_of_user_means
     (unweighted) and rating_mean (over the population's non-null ratings).
     """
     users = ratings.groupBy("user_id").agg(
-        source_count().alias("total"), F.count("rating").alias("n_rated"),
+        known_user_rows().alias("total"), F.count("rating").alias("n_rated"),
         F.sum("rating").alias("rating_sum"), F.avg("rating").alias("user_mean"))
     cohort = harsh_active_users(ratings, mean_below, rank_fraction).select(
         "user_id", F.lit(True).alias("in_cohort"))

@@ -15,7 +15,7 @@ def rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title text: source row count, mean rating and popularity rank."""
+    """Per title text: count of rows with a real user, mean rating and popularity rank."""
     return P.title_profile(inputs.joined(spark, data_dir)).select(
         "title", "total_ratings", "mean_rating", "popularity_rank")
 
@@ -26,19 +26,19 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: source row count, mean and tie-averaged activity rank."""
+    """Per user: count of rows with a real user, mean and tie-averaged activity rank."""
     return P.user_profile(inputs.ratings(spark, data_dir)).select(
         "user_id", "total_ratings", "mean_rating", "activity_rank")
 
 
 def genre_combo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per whole genres string: mean, sd, source count and rank of the mean."""
+    """Per whole genres string: mean, sd, count of rows with a real user and rank of the mean."""
     return P.genre_profile(inputs.joined(spark, data_dir)).select(
         "genres", "mean_rating", "sd_rating", "total_ratings", "mean_rank")
 
 
 def release_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per release year parsed from the title: source row count and mean rating."""
+    """Per release year parsed from the title: count of rows with a real user and mean rating."""
     return P.release_year_profile(inputs.joined_with_year(spark, data_dir))
 
 
