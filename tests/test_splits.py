@@ -98,3 +98,21 @@ def test_snapshot_reused_and_incomplete_attempt_rebuilt(spark, tmp_path):
             spark.conf.unset("reelspark.warehouse")
         else:
             spark.conf.set("reelspark.warehouse", previous)
+
+
+def test_holdout_leaderboard_laws(spark):
+    folder = data_dir("sf0.01")
+    board = {r.method: r for r in splits.holdout_leaderboard(spark, folder).collect()}
+    assert set(board) == {"just_the_average", "user_mean", "movie_mean", "movie_user_blend",
+                          "linear_regression", "linear_regression_limited", "additive_model"}
+    inner = splits.inner_split(spark, folder)
+    test_rows = inner.where(F.col("held").cast("boolean") & F.col("rating").isNotNull()).count()
+    assert board["just_the_average"].n_scored == test_rows
+    # Weight 1.0 is in the grid and the blend is tuned on the test rows themselves.
+    assert board["movie_user_blend"].rmse <= board["movie_mean"].rmse + 1e-12
+    assert board["linear_regression_limited"].rmse <= board["linear_regression"].rmse + 1e-12
+    assert board["additive_model"].rmse == board["linear_regression"].rmse
+    run = splits.model_leaderboard_run(spark, folder).collect()
+    stages = {(r.stage, r.method) for r in run}
+    assert ("validation", "linear_regression_limited") in stages
+    assert ("validation_leak_free", "linear_regression_limited") in stages
