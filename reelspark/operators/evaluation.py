@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.functions.columns import n_scored, rmse
+from reelspark.functions.columns import clamp, n_scored, rmse
+from reelspark.operators.features import FEATURES
+from reelspark.operators.regression import fit_linear
 
 # Blend weights searched: 0.10 to 1.00 by 0.05.
 BLEND_STEPS = list(range(2, 21))
@@ -55,5 +57,31 @@ def blend_search(df: DataFrame, label: str = "rating",
     return table.select("beta", "rmse", "n_scored", (F.col("beta") == best).alias("is_best"))
 
 
-def best_blend_weight(search: DataFrame) -> float:
-    return search.where(F.col("is_best")).first()["beta"]
+def leaderboard(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Seven predictors fitted on train and scored on test, in two passes.
+
+    With ``train`` and ``test`` the same table this is the in-sample leaderboard.
+
+    The training mean rides along with the regression's moment aggregate, and
+    the 19 blend weights are scored in the same aggregate as the other
+    predictors; the blend row reports the best weight (ties to the smaller).
+    """
+    fit, row = fit_linear(train, "rating", FEATURES, extra=[F.avg("rating").alias("_mean")])
+    p = fit.prediction()
+    fixed = {
+        "just_the_average": F.lit(row["_mean"]).cast("double"),
+        "user_mean": F.col("user_mean_rating"),
+        "movie_mean": F.col("movie_mean_rating"),
+        "linear_regression": p,
+        "linear_regression_limited": clamp(p),
+        "additive_model": p}
+    blends = {f"blend_{i}": blend_prediction(b) for i, b in enumerate(blend_weights())}
+    scores = {r.method: r for r in score_table(test, "rating", {**fixed, **blends}).collect()}
+    ranked = sorted(((scores[f"blend_{i}"].rmse is None, scores[f"blend_{i}"].rmse, b, i)
+                     for i, b in enumerate(blend_weights())))
+    best = scores[f"blend_{ranked[0][3]}"]
+    order = ["just_the_average", "user_mean", "movie_mean", "movie_user_blend",
+             "linear_regression", "linear_regression_limited", "additive_model"]
+    rows = [(m, best.rmse, best.n_scored) if m == "movie_user_blend"
+            else (m, scores[m].rmse, scores[m].n_scored) for m in order]
+    return test.sparkSession.createDataFrame(rows, "method string, rmse double, n_scored long")

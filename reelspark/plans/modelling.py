@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.columns import clamp
 from reelspark.operators import diagnostics
-from reelspark.operators.evaluation import best_blend_weight, blend_prediction, blend_search, score_table
+from reelspark.operators.evaluation import blend_search, leaderboard, score_table
 from reelspark.operators.features import FEATURES, OUTPUT_COLUMNS, RatingFeatures, in_sample_features
 from reelspark.operators.regression import LinearFit, fit_linear
 from reelspark.plans import inputs
@@ -146,17 +146,7 @@ def additive_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven predictors scored on the rows whose labels built the features."""
     t = labelled(spark, data_dir)
-    mean = t.agg(F.avg("rating")).first()[0]
-    beta = best_blend_weight(blend_search(t))
-    p = regression(t).prediction()
-    return score_table(t, "rating", {
-        "just_the_average": F.lit(mean).cast("double"),
-        "user_mean": F.col("user_mean_rating"),
-        "movie_mean": F.col("movie_mean_rating"),
-        "movie_user_blend": blend_prediction(beta),
-        "linear_regression": p,
-        "linear_regression_limited": clamp(p),
-        "additive_model": p})
+    return leaderboard(t, t)
 
 
 def ablation_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.columns import clamp
-from reelspark.operators.evaluation import blend_prediction, blend_weights, score_table
+from reelspark.operators.evaluation import leaderboard, score_table
 from reelspark.operators.features import FEATURES, RatingFeatures, in_sample_features
 from reelspark.operators.regression import fit_linear
 from reelspark.operators.split import cold_start_repair, strata_table, stratified_holdout
@@ -108,38 +108,10 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return inner.where(~held), inner.where(held & F.col("rating").isNotNull())
 
 
-def holdout_scores(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Seven predictors fitted on train and scored on test, in two passes.
-
-    The training mean rides along with the regression's moment aggregate, and
-    the 19 blend weights are scored in the same aggregate as the other
-    predictors; the blend row reports the best weight (ties to the smaller).
-    """
-    fit, row = fit_linear(train, "rating", FEATURES, extra=[F.avg("rating").alias("_mean")])
-    p = fit.prediction()
-    fixed = {
-        "just_the_average": F.lit(row["_mean"]).cast("double"),
-        "user_mean": F.col("user_mean_rating"),
-        "movie_mean": F.col("movie_mean_rating"),
-        "linear_regression": p,
-        "linear_regression_limited": clamp(p),
-        "additive_model": p}
-    blends = {f"blend_{i}": blend_prediction(b) for i, b in enumerate(blend_weights())}
-    scores = {r.method: r for r in score_table(test, "rating", {**fixed, **blends}).collect()}
-    ranked = sorted(((scores[f"blend_{i}"].rmse is None, scores[f"blend_{i}"].rmse, b, i)
-                     for i, b in enumerate(blend_weights())))
-    best = scores[f"blend_{ranked[0][3]}"]
-    order = ["just_the_average", "user_mean", "movie_mean", "movie_user_blend",
-             "linear_regression", "linear_regression_limited", "additive_model"]
-    rows = [(m, best.rmse, best.n_scored) if m == "movie_user_blend"
-            else (m, scores[m].rmse, scores[m].n_scored) for m in order]
-    return test.sparkSession.createDataFrame(rows, "method string, rmse double, n_scored long")
-
-
 def holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling leaderboard on the inner test set."""
     train, test = _train_test(spark, data_dir)
-    return holdout_scores(train, test)
+    return leaderboard(train, test)
 
 
 def _leaky_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +144,7 @@ def leak_free_validation_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole modelling job: test leaderboard, then validation scores and the ablation."""
     train, test = _train_test(spark, data_dir)
-    board = holdout_scores(train, test).withColumn("stage", F.lit("test"))
+    board = leaderboard(train, test).withColumn("stage", F.lit("test"))
     fit, _ = fit_linear(train, "rating", FEATURES)
     reduced, _ = fit_linear(train, "rating", REDUCED)
     leaky = score_table(_leaky_validation(spark, data_dir), "rating", {
