@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CELL = 10_000
+ROWS_PER_CELL = 1_000
 
 
 def running_total(df: DataFrame, group: str, order: str, ties: list[str], weight: str,
@@ -16,11 +16,12 @@ def running_total(df: DataFrame, group: str, order: str, ties: list[str], weight
     A group is cut into cells of about ``rows_per_cell`` rows along the hash,
     so the running sum of a group that holds most of the table is taken by many
     tasks; only one row per cell is summed per group.  ``group`` must not be
-    null, and ``df`` must give the same rows whenever it is read.
+    null, and ``df`` must give the same rows whenever it is read.  One row per
+    group is broadcast, so groups must be few: arcs of a ring or sources, not ids.
     """
     cells = df.groupBy(group).agg((F.count("*") / rows_per_cell + 1).cast("long").alias("_cells"))
     place = F.col(order) / F.lit(2.0 ** 64) + 0.5
-    cut = df.join(cells, group).withColumn(
+    cut = df.join(F.broadcast(cells), group).withColumn(
         "_cell", F.least((place * F.col("_cells")).cast("long"), F.col("_cells") - 1)).drop("_cells")
     earlier = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = (cut.groupBy(group, "_cell").agg(F.sum(weight).alias("_total"))
