@@ -1,8 +1,9 @@
 """Exact removal of long byte strings that occur more than once in a corpus.
 
-Every window of LENGTH bytes is known by its anchor: the 24-byte string in it
+Every window of LENGTH bytes is known by its anchor: the 64-byte string in it
 with the least hash.  Equal windows have equal anchors, so repeats are only
-looked for among the surroundings of one anchor.
+looked for among the surroundings of one anchor.  Shorter anchors would be fewer,
+but common words repeat them by chance.
 
 Surroundings that are equal as a whole repeat all their windows.  The others,
 where a repeat begins or ends, are joined to texts whose suffixes are sorted.
@@ -20,12 +21,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.llm.hashing import as_bytes, mix, prefix_hashes, signed, span_hashes
+from reelspark.llm.hashing import INVERSE, as_bytes, mix, powers, prefix_hashes, signed, span_hashes
 from reelspark.sources.snapshot import materialize
 
-LENGTH, ANCHOR = 200, 24
+LENGTH, ANCHOR = 200, 64
 #: Bytes whose suffixes are sorted together, and the most for the surroundings of one anchor.
-TOGETHER, CROWDED = 1 << 20, 6 << 20
+TOGETHER, CROWDED = 1 << 18, 6 << 20
 
 NO_ID = -(1 << 63)
 
@@ -36,12 +37,12 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     windows = len(data) - LENGTH + 1
     if windows < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    prefix, span = prefix_hashes(data), LENGTH - ANCHOR + 1
-    starts = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hashes(prefix, starts, starts + ANCHOR)
+    prefix, span, places = prefix_hashes(data), LENGTH - ANCHOR + 1, len(data) - ANCHOR + 1
+    hashes = prefix[ANCHOR:] - prefix[:-ANCHOR]
+    hashes *= powers(INVERSE, places)
     # Hash above, position below: the least value is the leftmost of the least hashes.
-    ranked = np.full(-(-len(hashes) // span) * span, np.iinfo(np.uint64).max, np.uint64)
-    ranked[:len(hashes)] = (hashes >> np.uint64(32) << np.uint64(32)) | starts.astype(np.uint64)
+    ranked = np.full(-(-places // span) * span, np.iinfo(np.uint64).max, np.uint64)
+    ranked[:places] = (hashes & np.uint64(0xFFFFFFFF << 32)) | np.arange(places, dtype=np.uint64)
     blocks = ranked.reshape(-1, span)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -50,49 +51,59 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     high = np.concatenate([low[1:] - 1, [windows - 1]])
     at = at[low]
     around = mix(span_hashes(prefix, low, high + LENGTH) + (at - low).astype(np.uint64))
-    return signed(hashes[at]), signed(around), low, high
-
-
-def suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in order, and the rank of each, by doubling the length they are compared on."""
-    n, length = len(symbols), 1
-    order = np.argsort(symbols, kind="stable")
+    return signed(mix(hashes[at])), signed(around), low, high
+
+
+def suffix_order(symbols: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Suffixes in order and the rank of each, by doubling the length they are compared on; also
+    the ranks on the last such length up to ``most``, and that length."""
+    n, length, base = len(symbols), 1, int(symbols.max()) + 2
+    key = symbols + 1
+    if base < 1 << 15:  # four symbols fit into one key
+        length, padded = 4, np.append(key, [0, 0, 0])
+        key = ((padded[:-3] * base + padded[1:-2]) * base + padded[2:-1]) * base + padded[3:]
+    order = np.argsort(key)
     rank = np.zeros(n, np.int64)
-    rank[order[1:]] = np.cumsum(symbols[order[1:]] != symbols[order[:-1]])
+    rank[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
+    short, compared = (rank.copy(), length) if length <= most else (np.zeros(n, np.int64), 0)
     while rank[order[-1]] < n - 1:
         key = rank * (n + 1)
         key[:-length] += rank[length:] + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
         rank[order[0]] = 0
         rank[order[1:]] = np.cumsum(key[1:] != key[:-1])
         length *= 2
-    return order, rank
+        if length <= most:
+            short, compared = rank.copy(), length
+    return order, rank, short, compared
 
 
 def repeated_starts(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
     """For the joined texts, each followed by an end mark: whether the ``length`` bytes from a place
     on start anywhere else too.
 
-    Two neighbours in suffix order part after ``l + 1`` bytes if they begin with
-    the same byte and, among the suffixes between their continuations, two
-    neighbours part after ``l``.  Level by level, this extends all intervals of
-    equal prefixes backwards by every byte at once.
+    Two neighbours in suffix order part within ``l + 1`` bytes if they begin with
+    different bytes or if, among the suffixes between their continuations, two
+    neighbours part within ``l``.  Level by level, this extends all intervals of
+    equal prefixes backwards by every byte at once.  The first intervals are
+    those of the longest prefixes that sorting has compared on the way.
     """
     joined = np.frombuffer(b"".join(text + b"\0" for text in texts), np.uint8).astype(np.int64) + len(texts)
     joined[np.cumsum([len(text) + 1 for text in texts]) - 1] = np.arange(len(texts))
-    order, rank = suffix_order(joined)
+    order, rank, short, level = suffix_order(joined, length)
     follows = rank[(order + 1) % len(order)]
     parted = np.ones(len(order), bool)
-    parted[1:] = joined[order[1:]] != joined[order[:-1]]
+    parted[1:] = short[order[1:]] != short[order[:-1]]
     together = np.flatnonzero(~parted)
+    same = joined[order[together]] == joined[order[together - 1]]
+    parted[together[~same]], together = True, together[same]
     before, after = follows[together - 1], follows[together]
-    for _ in range(length - 1):
+    for _ in range(length - max(level, 1)):
         if not len(together):
             break
-        count = np.cumsum(parted)
+        count = np.cumsum(parted, dtype=np.int32)
         now = count[after] > count[before]
-        parted[:] = False
         parted[together[now]] = True
         together, before, after = together[~now], before[~now], after[~now]
     found = np.zeros(len(order), bool)

@@ -51,8 +51,8 @@ def test_repeats_of_all_lengths_around_the_limit(spark, no_docs):
 
 def test_interval_expansion():
     rng = random.Random(1)
-    for _ in range(50):
+    for length in [1, 2, 4, 5, 7, 11] * 20:
         texts = [bytes(rng.choices(b"ab\0c", k=rng.randint(0, 40))) for _ in range(rng.randint(1, 5))]
-        count = Counter(t[i:i + 4] for t in texts for i in range(len(t) - 3))
-        want = [i + 4 <= len(t) and count[t[i:i + 4]] > 1 for t in texts for i in range(len(t) + 1)]
-        assert repeated_starts(texts, 4).tolist() == want
+        count = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
+        want = [i + length <= len(t) and count[t[i:i + length]] > 1 for t in texts for i in range(len(t) + 1)]
+        assert repeated_starts(texts, length).tolist() == want
