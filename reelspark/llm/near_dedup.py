@@ -225,9 +225,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = sets.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("part"))
     more = materialize(links(parts, True).join(tried, ["a", "b"], "left_anti"), "other-links")
     if not more.isEmpty():
-        roots = connected_components(found.union(confirmed(more)))
+        ends = (confirmed(more).join(parts.select(F.col("node").alias("a"), F.col("part").alias("x")), "a")
+                .join(parts.select(F.col("node").alias("b"), F.col("part").alias("y")), "b"))
+        merged = connected_components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
+        parts = (parts.join(merged.select(F.col("node").alias("part"), "root"), "part", "left")
+                 .select("node", F.coalesce("root", "part").alias("part")))
 
-    groups = sets.select("node", "place").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = sets.select("node", "place").join(parts.withColumnRenamed("part", "root"), "node")
     heads = groups.groupBy("root").agg(F.min("place").alias("head"))
     named = groups.join(heads, "root").select("node", "head")
     joined = rows.select("doc_id", "of_text", "n", "node").join(named, "node", "left")
