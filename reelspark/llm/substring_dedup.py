@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -250,11 +251,14 @@ def remove_repeated_strings(docs: DataFrame, crowded: int = CROWDED) -> DataFram
     texts = keyed(docs)
     found = texts.where(F.octet_length("text") >= LENGTH).mapInPandas(
         anchored, "anchor long, around long, key long, of_text long, low int, high int")
+    # Finding the ranges takes a pass of its own; kept on disk, the anchors are worked out once.
+    found.persist(StorageLevel.DISK_ONLY)
     # Ranges also split an anchor that stands in most documents.
     marks = materialize(found.repartitionByRange("anchor", "around", "of_text", "low")
                         .sortWithinPartitions("anchor", "around")
                         .mapInPandas(judged, "key long, of_text long, anchor long, low int, high int, sure boolean, "
                                      "open boolean"), "repeated-anchors")
+    found.unpersist()
     near = materialize(
         texts.join(by_document(marks.where("open"), "marks", "anchor", "low", "high", "sure"), ["key", "of_text"])
         .mapInPandas(surroundings, "anchor long, key long, of_text long, low int, sure boolean, body binary"),
