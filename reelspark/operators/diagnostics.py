@@ -39,7 +39,7 @@ def box_stats(scored: DataFrame, label: str = "rating", estimate: str = "estimat
         F.max(F.when(e <= F.col("_hi"), e)).alias("upper_whisker"),
         F.count_if((e < F.col("_lo")) | (e > F.col("_hi"))).alias("n_outliers"))
     return quart.join(whiskers, label).select(
-        label, "n", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
+        label, "n", "q1", "median", "q3",
         "lower_whisker", "upper_whisker", "n_outliers")
 
 

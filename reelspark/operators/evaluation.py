@@ -58,13 +58,13 @@ def blend_search(df: DataFrame, label: str = "rating",
 
 
 def leaderboard(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Seven predictors fitted on train and scored on test, in two passes.
+    """Seven predictors fitted on train and scored on test.
 
     With ``train`` and ``test`` the same table this is the in-sample leaderboard.
 
-    The training mean rides along with the regression's moment aggregate, and
-    the 19 blend weights are scored in the same aggregate as the other
-    predictors; the blend row reports the best weight (ties to the smaller).
+    The training mean rides along with the regression's moment aggregate.  The
+    blend's weight is the best of 19 on train (ties to the smaller), so test
+    labels never choose it.
     """
     fit, row = fit_linear(train, "rating", FEATURES, extra=[F.avg("rating").alias("_mean")])
     p = fit.prediction()
@@ -75,13 +75,13 @@ def leaderboard(train: DataFrame, test: DataFrame) -> DataFrame:
         "linear_regression": p,
         "linear_regression_limited": clamp(p),
         "additive_model": p}
-    blends = {f"blend_{i}": blend_prediction(b) for i, b in enumerate(blend_weights())}
-    scores = {r.method: r for r in score_table(test, "rating", {**fixed, **blends}).collect()}
-    ranked = sorted(((scores[f"blend_{i}"].rmse is None, scores[f"blend_{i}"].rmse, b, i)
-                     for i, b in enumerate(blend_weights())))
-    best = scores[f"blend_{ranked[0][3]}"]
+    weights = blend_weights()
+    tuned = {r.method: r.rmse for r in score_table(
+        train, "rating", {f"blend_{i}": blend_prediction(b) for i, b in enumerate(weights)}).collect()}
+    best = min(range(len(weights)), key=lambda i: (tuned[f"blend_{i}"] is None, tuned[f"blend_{i}"] or 0, weights[i]))
+    scores = {r.method: r for r in score_table(
+        test, "rating", {**fixed, "movie_user_blend": blend_prediction(weights[best])}).collect()}
     order = ["just_the_average", "user_mean", "movie_mean", "movie_user_blend",
              "linear_regression", "linear_regression_limited", "additive_model"]
-    rows = [(m, best.rmse, best.n_scored) if m == "movie_user_blend"
-            else (m, scores[m].rmse, scores[m].n_scored) for m in order]
+    rows = [(m, scores[m].rmse, scores[m].n_scored) for m in order]
     return test.sparkSession.createDataFrame(rows, "method string, rmse double, n_scored long")

@@ -35,12 +35,9 @@ SPAN_END = calendar.timegm((2009, 1, 5, 0, 0, 0))
 def _stack(one_row: DataFrame, names: Sequence[str], columns: Sequence[Sequence[str]],
            key: str, out: Sequence[str]) -> DataFrame:
     """Turn one wide row into one row per name: ``key`` plus the ``out`` columns."""
-    parts = []
-    for name, cols in zip(names, columns):
-        parts.append(f"'{name}'")
-        parts.extend(f"`{c}`" for c in cols)
-    expr = f"stack({len(names)}, {', '.join(parts)}) as ({key}, {', '.join(out)})"
-    return one_row.selectExpr(expr)
+    rows = [F.struct(F.lit(name).alias(key), *[F.col(f"`{c}`").alias(o) for c, o in zip(cols, out)])
+            for name, cols in zip(names, columns)]
+    return one_row.select(F.inline(F.array(*rows)))
 
 
 def overview(ratings: DataFrame) -> DataFrame:
@@ -190,7 +187,7 @@ def rating_frequency(ratings: DataFrame) -> DataFrame:
     """How often each rating value is given (rows with a real user), with its share; all values."""
     counts = ratings.groupBy("rating").agg(known_user_rows().alias("n_given"))
     total = F.sum("n_given").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("n_given") / total).orderBy(F.desc("n_given"))
+    return counts.withColumn("share", F.try_divide("n_given", total)).orderBy(F.desc("n_given"))
 
 
 def user_genre_rows(joined: DataFrame, genres: str = "Horror", user_id: int | None = None

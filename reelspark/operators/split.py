@@ -58,7 +58,8 @@ def strata_table(df: DataFrame, rating: str = "rating",
     cuts = cut_points(df, rating)
     spark = df.sparkSession
     if not cuts:
-        return spark.createDataFrame([], "stratum int, lower double, upper double, n long")
+        return spark.createDataFrame([], "stratum int, lower double, upper double, n long" + "".join(
+            f", quota_{round(p * 100)} long" for p in fractions))
     bounds = [(1, cuts[0], cuts[min(1, len(cuts) - 1)])] + [
         (i, cuts[i - 1], cuts[i]) for i in range(2, len(cuts))]
     sizes = df.where(F.col(rating).isNotNull()).groupBy(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans import inputs
 from reelspark.session import table_path
+from reelspark.sources.snapshot import is_folder
 from reelspark.sources.store import MergeOnReadTable
 from reelspark.sources.tables import table_location
 from reelspark.streaming import feed as S
@@ -21,6 +22,10 @@ COMPACT_AFTER = 32
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as a stream, whether the table is one file or a folder of part files."""
+    location = table_location(data_dir, "rating_feed")
+    if is_folder(spark, location):
+        return S.read_feed_stream(spark, location, "*.parquet")
     return S.read_feed_stream(spark, data_dir, "rating_feed.parquet")
 
 

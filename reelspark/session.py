@@ -75,10 +75,11 @@ def code_digest() -> str:
 
 
 def input_digest(*paths: str) -> str:
-    """Short stable digest of input locations and of this code, to keep tables of
-    different inputs, or written by different code, apart."""
+    """Short stable digest of input locations, to keep tables of different inputs apart.
+
+    It does not depend on the code: merged tables and stream progress outlive an upgrade."""
     text = "\n".join(os.path.abspath(p) if "://" not in p else p for p in paths)
-    return hashlib.sha1(f"{code_digest()}\n{text}".encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, name: str, *inputs: str) -> str:

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.columns import is_half_star
 
-SIGNED_WHOLE = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# \z is the very end; $ would also match before a last line break.
+SIGNED_WHOLE = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 BLANKS = " \t"
 
 
 def without_carriage_return(line: str | Column = "line") -> Column:
     """The line with one trailing carriage return removed."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def trimmed(c: Column) -> Column:

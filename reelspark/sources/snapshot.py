@@ -38,6 +38,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than one file."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def write_marker(spark: SparkSession, folder: str, text: str = "") -> None:
     fs, jpath = _fs(spark, folder.rstrip("/") + "/" + MARKER)
     out = fs.create(jpath, True)
@@ -46,8 +52,7 @@ def write_marker(spark: SparkSession, folder: str, text: str = "") -> None:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of input locations with their total size, file count and modification time,
-    and of this code."""
+    """Digest of input locations with their total size, file count and modification time."""
     parts = []
     for p in paths:
         fs, jpath = _fs(spark, p)
@@ -58,7 +63,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
                          f"{summary.getFileCount()}|{status.getModificationTime()}")
         else:
             parts.append(f"{p}|missing")
-    parts.append(code_digest())
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
@@ -81,7 +85,8 @@ def complete_attempt(spark: SparkSession, base: str) -> str | None:
 
 
 def snapshot_base(spark: SparkSession, name: str, inputs: list[str]) -> str:
-    return f"{warehouse_dir(spark)}/{name}/{input_fingerprint(spark, inputs)}"
+    """Snapshots are rebuilt from their inputs, so other code never reuses them."""
+    return f"{warehouse_dir(spark)}/{name}/{input_fingerprint(spark, inputs)}-{code_digest()}"
 
 
 def load_or_build(spark: SparkSession, name: str, inputs: list[str],

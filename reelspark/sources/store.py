@@ -32,16 +32,25 @@ class VersionedTable:
         return None if version is None else self.spark.read.parquet(f"{version}/data")
 
     def applied(self, fingerprint: str) -> bool:
-        """Whether the current version already records ``fingerprint`` as applied."""
+        """Whether this or an earlier version has applied ``fingerprint``."""
         version = self.current()
         return version is not None and path_exists(self.spark, f"{version}/{APPLIED}{fingerprint}")
 
     def commit(self, df: DataFrame, fingerprint: str) -> DataFrame:
-        """Write ``df`` as the next version, mark it complete, and return it read back."""
+        """Write ``df`` as the next version, mark it complete, and return it read back.
+
+        The new version also records all that earlier ones had applied."""
+        before = self.current()
         version = f"{self.location}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{version}/data")
-        fs, jpath = _fs(self.spark, f"{version}/{APPLIED}{fingerprint}")
-        fs.create(jpath, True).close()
+        marks = {f"{APPLIED}{fingerprint}"}
+        if before is not None:
+            fs, folder = _fs(self.spark, before)
+            marks |= {s.getPath().getName() for s in fs.listStatus(folder)
+                      if s.getPath().getName().startswith(APPLIED)}
+        for mark in sorted(marks):
+            fs, jpath = _fs(self.spark, f"{version}/{mark}")
+            fs.create(jpath, True).close()
         write_marker(self.spark, version, fingerprint)
         return self.spark.read.parquet(f"{version}/data")
 
