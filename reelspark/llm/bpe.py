@@ -26,7 +26,10 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPAC
                       rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+
+#: Texts whose ids and decoded text a task holds at a time.
+AT_ONCE = 200
 
 NEVER = 1 << 60
 
@@ -83,7 +86,7 @@ class BytePairEncoder:
             if len(token) == 1 or i in parts:
                 self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
         self.automaton.make_automaton()
-        self.follows = functools.lru_cache(1 << 18)(self.can_follow)
+        self.follows = functools.lru_cache(1 << 17)(self.can_follow)
         self.words = Words(self.encode_word)
 
     @staticmethod
@@ -154,9 +157,10 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = encoder(source.value)
         for texts in batches:
-            ids = [bpe.encode(text or "") for text in texts]
-            yield pd.DataFrame({"n_tokens": [len(x) // 4 for x in ids], "ids": ids,
-                                "decoded": [bpe.decode(x) for x in ids]})
+            for start in range(0, len(texts), AT_ONCE):
+                ids = [bpe.encode(text or "") for text in texts.iloc[start:start + AT_ONCE]]
+                yield pd.DataFrame({"n_tokens": [len(x) // 4 for x in ids], "ids": ids,
+                                    "decoded": [bpe.decode(x) for x in ids]})
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     found = F.pandas_udf(encode, "n_tokens long, ids binary, decoded string")
