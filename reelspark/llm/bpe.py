@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split a text into words before merging.
 SPACE = r"\t-\r \x85\xa0  -     　"
-WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
+WORDS = regex.compile(rf" ?\p{{L}}++| ?\p{{N}}++|'(?:[stmd]|re|ve|ll)| ?[^{SPACE}\p{{L}}\p{{N}}]++"
                       rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 #: Words whose ids a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 #: Texts whose ids and decoded text a task holds at a time.
 AT_ONCE = 200
@@ -52,7 +52,7 @@ class Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[word] = np.array(self.encode(word.encode()), "<u4").tobytes()
+        ids = self[word] = self.encode(word.encode())
         return ids
 
 
@@ -72,15 +72,17 @@ class BytePairEncoder:
             self.tokens[i] = content.encode()
         self.split = regex.compile("(" + "|".join(
             regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
-        self.merged: dict[tuple[int, int], int] = {}
+        #: For each left piece, the ranks of its merges by right piece.
+        self.partners: dict[int, dict[int, int]] = {}
         parts: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             a, b = ids[left], ids[right]
-            self.merged[a, b] = rank
+            self.partners.setdefault(a, {})[b] = rank
             parts.setdefault(ids[left + right], (a, b, rank))
         self.left_edge = [self.edge(i, parts, 0) for i in range(len(self.tokens))]
         self.right_edge = [self.edge(i, parts, 1) for i in range(len(self.tokens))]
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.tokens))]
         self.automaton = ahocorasick.Automaton()
         for token, i in vocabulary.items():
             if len(token) == 1 or i in parts:
@@ -104,29 +106,35 @@ class BytePairEncoder:
     def can_follow(self, first: int, second: int) -> bool:
         """Whether merging the bytes of both leaves them apart.  Of equal merges the leftmost goes
         first, so a piece of ``second`` is also lost to a merge of its own rank."""
+        left_edge = self.left_edge[second]
         for a, a_until in self.right_edge[first]:
-            for b, b_until in self.left_edge[second]:
-                rank = self.merged.get((a, b), NEVER)
-                if rank < a_until and rank <= b_until and rank != NEVER:
-                    return False
+            partners = self.partners.get(a)
+            if partners:
+                for b, b_until in left_edge:
+                    if b in partners and partners[b] < a_until and partners[b] <= b_until:
+                        return False
         return True
 
-    def encode_word(self, word: bytes) -> list[int]:
-        last: list[int | None] = [None] * (len(word) + 1)
+    def encode_word(self, word: bytes) -> bytes:
+        size, follows = len(word), self.follows
+        # At index i, the last token of the first i + 1 bytes; the one before the word is at -1.
+        last, starts = [-1] * (size + 1), [0] * size
         for end, (token, length) in self.automaton.iter(word.decode("latin-1")):
-            start = end + 1 - length
-            if last[end + 1] is None and (start == 0 or last[start] is not None and self.follows(last[start], token)):
-                last[end + 1] = token
-        ids, end = [], len(word)
-        while end:
-            ids.append(last[end])
-            end -= len(self.tokens[last[end]])
-        return ids[::-1]
+            if last[end] < 0:
+                before = end - length
+                if before < 0 or last[before] >= 0 and follows(last[before], token):
+                    last[end], starts[end] = token, before
+        ids, end = [], size - 1
+        while end >= 0:
+            ids.append(self.packed[last[end]])
+            end = starts[end]
+        ids.reverse()
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""
         pieces = self.split.split(text) if self.split else [text]
-        return b"".join(np.uint32(self.special[p]).astype("<u4").tobytes() if i % 2 else
+        return b"".join(self.packed[self.special[p]] if i % 2 else
                         b"".join(map(self.words.__getitem__, WORDS.findall(p))) for i, p in enumerate(pieces))
 
     def decode(self, ids: bytes) -> str:
