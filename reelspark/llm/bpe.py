@@ -25,7 +25,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 WORDS = regex.compile(rf" ?\p{{L}}++| ?\p{{N}}++|'(?:[stmd]|re|ve|ll)| ?[^{SPACE}\p{{L}}\p{{N}}]++"
                       rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-#: Words whose ids a task remembers.
+#: Latest words whose ids a task remembers; as many earlier ones are kept beside them.
 REMEMBERED = 300_000
 
 #: Texts whose ids and decoded text a task holds at a time.
@@ -48,11 +48,13 @@ class Words(dict):
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.earlier = self.copy()
             self.clear()
-        ids = self[word] = self.encode(word.encode())
+        ids = self[word] = self.earlier.get(word) or self.encode(word.encode())
         return ids
 
 
@@ -88,7 +90,7 @@ class BytePairEncoder:
             if len(token) == 1 or i in parts:
                 self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
         self.automaton.make_automaton()
-        self.follows = functools.lru_cache(1 << 17)(self.can_follow)
+        self.follows = functools.lru_cache(1 << 18)(self.can_follow)
         self.words = Words(self.encode_word)
 
     @staticmethod
