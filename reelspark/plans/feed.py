@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelspark.plans import inputs
 from reelspark.session import table_path
 from reelspark.sources.snapshot import is_folder
-from reelspark.sources.store import MergeOnReadTable
 from reelspark.sources.tables import table_location
 from reelspark.streaming import feed as S
 
-
-# Delta batches after which the merged ratings are compacted into a new base.
+#: Batches after which the tables of the feed are compacted; results do not depend on it.
 COMPACT_AFTER = 32
 
 
@@ -29,14 +27,9 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_feed_stream(spark, data_dir, "rating_feed.parquet")
 
 
-def _home(spark: SparkSession, data_dir: str, job: str) -> str:
-    return table_path(spark, f"feed_{job}", table_location(data_dir, "rating_feed"),
-                      table_location(data_dir, "movies"))
-
-
 def feed_ingest(spark: SparkSession, data_dir: str) -> S.FeedIngest:
-    """Run (or resume) exact dedup and quarantine of the feed; returns the job's tables."""
-    home = _home(spark, data_dir, "ingest")
+    """Run the feed job, or resume it where it stopped; returns its tables."""
+    home = table_path(spark, "feed", table_location(data_dir, "rating_feed"), table_location(data_dir, "movies"))
     job = S.FeedIngest(spark, f"{home}/tables", inputs.movies(spark, data_dir))
     job.run(_feed_stream(spark, data_dir), f"{home}/checkpoint")
     if job.batches_since_compaction() >= COMPACT_AFTER:
@@ -51,7 +44,7 @@ def feed_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated events failing validation, with the first failing reason."""
-    return feed_ingest(spark, data_dir).table("quarantine").select("event_id", "reason")
+    return feed_ingest(spark, data_dir).quarantined().select("event_id", "reason")
 
 
 def feed_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +69,18 @@ def feed_daily_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.daily_windows(job.table("day_partials"), job.table("day_users"))
 
 
+def feed_window_finality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day: when it closes, whether it has, and its events in time and too late."""
+    job = feed_ingest(spark, data_dir)
+    return S.window_finality(job.table("day_partials"), job.table("arrivals"))
+
+
 def feed_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running top-10 titles of the feed by event count, ties kept."""
-    counts = S.title_counts(feed_ingest(spark, data_dir).table("title_partials"))
-    return S.top_titles(counts, 10).select("title", "n_events", "rank")
+    job = feed_ingest(spark, data_dir)
+    return S.top_titles(job.table("movie_partials"), job.movies).select("title", "n_events", "rank")
 
 
-def feed_merge_into_ratings(spark: SparkSession, data_dir: str,
-                            compact_after: int = COMPACT_AFTER) -> DataFrame:
+def feed_merge_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings table with valid feed events upserted, latest per user and movie."""
-    home = _home(spark, data_dir, "merge")
-    table = MergeOnReadTable(spark, f"{home}/ratings")
-    S.merge_feed_into_ratings(spark, _feed_stream(spark, data_dir), table, f"{home}/checkpoint")
-    ratings = inputs.ratings(spark, data_dir)
-    if table.delta_batches() >= compact_after:
-        table.compact(ratings, S.resolve_feed)
-    return table.read(ratings, S.resolve_feed)
+    return S.merge_events(inputs.ratings(spark, data_dir), feed_ingest(spark, data_dir).table("events"))

@@ -1,4 +1,4 @@
-"""Tables updated in place: numbered versions, and merge-on-read deltas.
+"""Tables updated in place: numbered versions, and tables that streams append to.
 
 Each merge writes a new version folder, a file naming the fingerprint of
 what was applied, and then its ``_COMPLETE`` marker.  Readers take the newest complete
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,11 @@ from reelspark.sources.snapshot import _fs, complete_attempt, path_exists, write
 APPLIED = "_APPLIED_"
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -45,9 +51,7 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{version}/data")
         marks = {f"{APPLIED}{fingerprint}"}
         if before is not None:
-            fs, folder = _fs(self.spark, before)
-            marks |= {s.getPath().getName() for s in fs.listStatus(folder)
-                      if s.getPath().getName().startswith(APPLIED)}
+            marks |= {name for name in file_names(self.spark, before) if name.startswith(APPLIED)}
         for mark in sorted(marks):
             fs, jpath = _fs(self.spark, f"{version}/{mark}")
             fs.create(jpath, True).close()
@@ -55,63 +59,49 @@ class VersionedTable:
         return self.spark.read.parquet(f"{version}/data")
 
 
-class MergeOnReadTable:
-    """A keyed table updated by appending deltas, resolved when read.
+class BatchTable:
+    """A table that a stream appends to, one folder for each micro-batch.
 
-    Each update batch writes only its own rows to ``deltas/batch_id=<n>`` (in
-    overwrite mode, so a replayed batch replaces itself), which costs the size
-    of the batch rather than of the table.  Reading resolves the newest row per
-    key over the base and every delta not yet compacted; ``compact`` writes
-    that resolution as a new base version (a :class:`VersionedTable`) that
-    records the last batch it contains.
+    A replayed batch replaces its own folder.  ``compact`` folds all batches into
+    a base version, which records the last one it contains; from then on only
+    later folders are read.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.base = VersionedTable(spark, f"{self.location}/base")
+        self.batches_at = f"{location.rstrip('/')}/batches"
+        self.base = VersionedTable(spark, f"{location.rstrip('/')}/base")
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.location}/deltas/batch_id={batch_id}")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.batches_at}/{batch_id}")
 
-    @staticmethod
-    def through(table: VersionedTable) -> int:
-        """Last batch id recorded by the current version of ``table`` (-1 when none)."""
-        version = table.current()
+    def through(self) -> int:
+        """Last batch folded into the base (-1 when none)."""
+        version = self.base.current()
         if version is None:
             return -1
-        fs, jpath = _fs(table.spark, version)
-        found = [s.getPath().getName() for s in fs.listStatus(jpath)
-                 if s.getPath().getName().startswith(f"{APPLIED}through-")]
-        return max((int(n.rsplit("-", 1)[1]) for n in found), default=-1)
-
-    def compacted_through(self) -> int:
-        """Last batch id folded into the current base (-1 when none)."""
-        return self.through(self.base)
-
-    def deltas(self) -> DataFrame | None:
-        path = f"{self.location}/deltas"
-        if not path_exists(self.spark, path):
-            return None
-        through = self.compacted_through()
-        return self.spark.read.parquet(path).where(f"batch_id > {through}")
-
-    def delta_batches(self) -> int:
-        d = self.deltas()
-        return 0 if d is None else d.select("batch_id").distinct().count()
-
-    def read(self, source: DataFrame, resolve) -> DataFrame:
-        """``resolve(base, deltas)`` applied to the current base (or ``source``) and deltas."""
+        mark = f"{APPLIED}through-"
+        return max((int(name.removeprefix(mark)) for name in file_names(self.spark, version)
+                    if name.startswith(mark)), default=-1)
+
+    def batches(self) -> list[int]:
+        """Batches that the base does not contain yet."""
+        if not path_exists(self.spark, self.batches_at):
+            return []
+        through = self.through()
+        return sorted(b for b in map(int, file_names(self.spark, self.batches_at)) if b > through)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """All rows, or those of the batches before one; None if nothing has been written."""
         base = self.base.read()
-        base = source if base is None else base
-        deltas = self.deltas()
-        return base if deltas is None else resolve(base, deltas.drop("batch_id"))
-
-    def compact(self, source: DataFrame, resolve) -> None:
-        deltas = self.deltas()
-        if deltas is None:
-            return
-        last = deltas.agg({"batch_id": "max"}).first()[0]
-        if last is None:
-            return
-        self.base.commit(self.read(source, resolve), f"through-{last}")
+        later = [f"{self.batches_at}/{b}" for b in self.batches() if before is None or b < before]
+        if not later:
+            return base
+        rows = self.spark.read.parquet(*later)
+        return rows if base is None else base.unionByName(rows)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Write ``merge`` of all rows as the new base."""
+        batches = self.batches()
+        if batches:
+            self.base.commit(merge(self.read()), f"through-{batches[-1]}")

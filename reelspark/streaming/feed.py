@@ -1,28 +1,22 @@
 """Streaming jobs over the rating event feed.
 
 The feed delivers rating events in arrival order; about one in a hundred is
-delivered twice, the copy arriving later with identical content otherwise.
-
-* :class:`FeedIngest` deduplicates exactly -- for each event id the delivery
-  with the earliest arrival time -- and splits events into valid ones and a
-  quarantine with a reason.  It runs as ``foreachBatch``: within a micro-batch
-  the earliest copy wins by aggregation; across batches an event already
-  written is dropped by a join against the stored ids, which are partitioned
-  by id range, and only the ranges the batch touches are read.  Each batch's
-  output goes to its own ``batch_id=`` folder written in overwrite mode, so a
-  batch replayed after a failure replaces its partial output instead of
-  duplicating it, and the checkpoint makes restarts resume.
-* Running aggregates (per movie, per user, per event day, per arrival day,
-  per title) are maintained by the same job from the exact first deliveries:
-  each micro-batch writes mergeable partial aggregates (counts, sums, minima,
-  maxima, and the distinct pairs behind distinct counts) to its own
-  ``batch_id=`` folder, and the current value is their sum over batches.
-  The stream's progress lives in the checkpoint, its aggregates in those
-  tables, so both survive restarts; old batches can be compacted by summing.
-* :func:`merge_feed_into_ratings` appends each batch's valid events to a
-  merge-on-read ratings table: a batch costs its own size, a replayed batch
-  replaces its own delta, reads resolve the newest rating per key, and
-  compaction folds the deltas into a new base version.
+delivered twice, the copy arriving later.  :class:`FeedIngest` runs as
+``foreachBatch`` and keeps, for each event id, the delivery with the earliest
+arrival time: within a micro-batch by aggregation, across batches by a join
+against the stored ids.  Every table it writes has one folder for each batch, so
+a batch replayed after a failure replaces its own output, and the checkpoint
+makes restarts resume.
+
+* ``events`` holds the first deliveries; merging them into the ratings is a
+  matter of reading both (:func:`merge_events`).
+* ``valid`` and ``quarantine`` split them, with the first failing reason.
+* The tables in ``PARTIALS`` hold aggregates of each batch (counts, sums, minima,
+  maxima, and the distinct pairs behind distinct counts); the current value is
+  their sum over batches.
+* ``closed_days`` gets each event day once, when no more of its events can arrive.
+
+Titles are looked up when a result is read, so changes to the catalogue show.
 """
 
 from __future__ import annotations
@@ -32,17 +26,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.functions.columns import is_half_star
+from reelspark.functions.columns import is_half_star, utc_day_of_timestamp
+from reelspark.operators.joins import join_by_key
 from reelspark.operators.merge import upsert_latest
-from reelspark.sources.snapshot import path_exists
-from reelspark.sources.store import MergeOnReadTable, VersionedTable
+from reelspark.operators.ranking import top_with_ties
+from reelspark.sources.store import BatchTable
 from reelspark.sources.tables import FEED_SCHEMA
 
 FEED_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "event_time", "arrival_time"]
-ID_RANGE_BITS = 20
 ROWS_PER_FILE = 1_000_000
-# Most id ranges a batch may list for partition pruning; beyond it the stored ids are joined whole.
-MAX_LISTED_RANGES = 10_000
+#: An event day closes this long after its end; what arrives later is too late for it.
+LATENESS = "3 days"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "rating_feed*.parquet",
@@ -68,133 +62,96 @@ def quarantine_reason(movie_known: str = "_known") -> F.Column:
             .when(~F.col(movie_known), F.lit("unknown_movie")))
 
 
-def run_to_end(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def final_at() -> F.Column:
+    """When the event day that starts at ``window_start`` closes."""
+    return F.col("window_start") + F.expr(f"INTERVAL 1 day + INTERVAL {LATENESS}")
 
 
 class FeedIngest:
-    """Exact dedup of the feed into ``events``, split into ``valid`` and ``quarantine``,
-    plus the running partial aggregates listed in ``PARTIALS``.
-
-    Tables under ``location``: ``events`` (every first delivery), ``valid``
-    and ``quarantine`` (event_id, reason) and the partials, each partitioned
-    by ``batch_id``.
-    """
+    """Exact dedup of the feed, quarantine, running aggregates and closed days, as tables
+    under ``location``."""
 
     def __init__(self, spark: SparkSession, location: str, movies: DataFrame):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.movies = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
-        self.titles = movies.select("movie_id", "title")
-
-    def _compacted(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.location}/compacted/{name}")
-
-    def _through(self, name: str) -> int:
-        return MergeOnReadTable.through(self._compacted(name))
+        self.movies = movies
+        self.tables = {name: BatchTable(spark, f"{location.rstrip('/')}/{name}")
+                       for name in ["events", "valid", "quarantine", "closed_days", *PARTIALS]}
 
     def table(self, name: str) -> DataFrame:
-        """A job table: its compacted base plus every later batch."""
-        path = f"{self.location}/{name}"
-        batches = None
-        if path_exists(self.spark, path):
-            batches = self.spark.read.parquet(path).where(
-                F.col("batch_id") > F.lit(self._through(name))).drop("batch_id")
-        base = self._compacted(name).read()
-        if base is None:
-            return batches
-        return base if batches is None else base.unionByName(batches)
+        return self.tables[name].read()
+
+    def quarantined(self) -> DataFrame:
+        """Failing events; those of unknown movies leave once the catalogue has the movie."""
+        held, unknown = self.table("quarantine"), F.col("reason") == "unknown_movie"
+        return held.where(~unknown).unionByName(
+            held.where(unknown).join(self.movies, "movie_id", "left_anti"))
 
     def batches_since_compaction(self) -> int:
-        events = f"{self.location}/events"
-        if not path_exists(self.spark, events):
-            return 0
-        return self.spark.read.parquet(events).where(
-            F.col("batch_id") > F.lit(self._through("events"))).select("batch_id").distinct().count()
+        return len(self.tables["events"].batches())
 
     def compact(self) -> None:
-        """Fold every batch written so far into a new compacted base per table.
-
-        Partial aggregates are re-aggregated with their own merge rules and
-        distinct pairs deduplicated, so reads give the same answer from fewer files.
-        """
-        events = f"{self.location}/events"
-        if not path_exists(self.spark, events):
-            return
-        last = self.spark.read.parquet(events).agg(F.max("batch_id")).first()[0]
-        for name in ["events", "valid", "quarantine"] + PARTIALS:
-            if not path_exists(self.spark, f"{self.location}/{name}"):
-                continue
-            if self._through(name) >= last:
-                continue
-            merged = self.table(name)
-            merged = PARTIAL_MERGE[name](merged) if name in PARTIAL_MERGE else merged
-            self._compacted(name).commit(merged, f"through-{last}")
-
-    def _seen_ids(self, batch_id: int, ranges: list[int] | None) -> DataFrame | None:
-        """Stored event ids of earlier batches, read only from the batch's id ranges."""
-        path = f"{self.location}/events"
-        if not path_exists(self.spark, path):
-            return None
-        stored = self.spark.read.parquet(path).where(F.col("batch_id") != F.lit(batch_id))
-        if ranges is not None:
-            stored = stored.where(F.col("id_range").isin(ranges))
-        return stored.select("id_range", "event_id")
+        """Fold all batches into one base for each table; results stay the same."""
+        for name, table in self.tables.items():
+            table.compact(MERGES.get(name, lambda rows: rows))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        # Adaptive execution does not coalesce shuffles inside a micro-batch, so the
-        # batch's outputs are sized by its row count (about a million rows a file).
-        files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
-        first = earliest_delivery(batch).withColumn(
-            "id_range", F.shiftright(F.col("event_id"), ID_RANGE_BITS))
-        # Event ids grow with time, so a batch touches few id ranges; listing them lets
-        # the scan of stored ids skip every other partition.
-        listed = [r[0] for r in first.select("id_range").distinct().limit(MAX_LISTED_RANGES + 1)
-                  .collect()]
-        ranges = listed if len(listed) <= MAX_LISTED_RANGES else None
-        seen = self._seen_ids(batch_id, ranges)
-        if seen is not None:
-            repeats = seen.join(first.select("id_range", "event_id"), ["id_range", "event_id"])
-            first = first.join(repeats, ["id_range", "event_id"], "left_anti")
-        first = first.coalesce(files).persist()
-        first.write.mode("overwrite").partitionBy("id_range").parquet(
-            f"{self.location}/events/batch_id={batch_id}")
-        checked = first.join(self.movies, "movie_id", "left").withColumn(
-            "_known", F.coalesce(F.col("_known"), F.lit(False))).withColumn(
-            "reason", quarantine_reason())
-        checked = checked.persist()
-        checked.where(F.col("reason").isNotNull()).select("event_id", "reason").coalesce(
-            files).write.mode(
-            "overwrite").parquet(f"{self.location}/quarantine/batch_id={batch_id}")
-        checked.where(F.col("reason").isNull()).select(*FEED_COLUMNS).coalesce(files).write.mode(
-            "overwrite").parquet(f"{self.location}/valid/batch_id={batch_id}")
-        titled = first.join(self.titles, "movie_id", "left")
-        for name, part in batch_partials(first, titled).items():
-            part.coalesce(files).write.mode("overwrite").parquet(
-                f"{self.location}/{name}/batch_id={batch_id}")
+        n, low, high = batch.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
+        # Adaptive execution does not size shuffles inside a micro-batch.
+        files = max(1, math.ceil(n / ROWS_PER_FILE))
+        first = earliest_delivery(batch)
+        stored = self.tables["events"].read(before=batch_id)
+        if stored is not None and n:
+            # Event ids grow with time and files are sorted by them, so few row groups are read.
+            first = first.join(stored.where(F.col("event_id").between(low, high)).select("event_id"),
+                               "event_id", "left_anti")
+        first = first.persist()
+
+        def write(name: str, rows: DataFrame) -> None:
+            self.tables[name].write(rows, batch_id)
+
+        write("events", first.repartitionByRange(files, "event_id").sortWithinPartitions("event_id"))
+        known = (first.groupBy("movie_id").agg(F.count("*").alias("_n"))
+                 .join(self.movies.select("movie_id", F.lit(True).alias("_found")), "movie_id", "left")
+                 .select("movie_id", "_n", F.col("_found").isNotNull().alias("_known")))
+        checked = (join_by_key(first, known, ["movie_id"], weight="_n")
+                   .withColumn("reason", quarantine_reason()).persist())
+        write("quarantine", checked.where("reason IS NOT NULL").select("event_id", "movie_id", "reason")
+              .coalesce(files))
+        write("valid", checked.where("reason IS NULL").select(*FEED_COLUMNS).coalesce(files))
+        for name, part in batch_partials(batch, first).items():
+            write(name, part.coalesce(files))
+        write("closed_days", self.closing_days(batch_id))
         for df in (checked, first, batch):
             df.unpersist()
 
+    def closing_days(self, batch_id: int) -> DataFrame:
+        """The days that close with a batch, counting the events that arrived in time."""
+        def latest(before: int):
+            read = self.tables["arrivals"].read(before=before)
+            return None if read is None else read.agg(F.max("last_arrival")).first()[0]
+
+        earlier, now = latest(batch_id), latest(batch_id + 1)
+        days = daily_windows(*(self.tables[name].read(before=batch_id + 1).where("in_time")
+                               for name in ("day_partials", "day_users")))
+        closed = final_at() <= F.lit(now)
+        return days.where(closed if earlier is None else closed & (final_at() > F.lit(earlier))).coalesce(1)
+
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         query = (stream.writeStream.foreachBatch(self.process)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        run_to_end(query)
+        query.awaitTermination()
 
 
 PARTIALS = ["movie_partials", "user_partials", "user_movies", "day_partials", "day_users",
-            "title_partials", "late_partials"]
+            "late_partials", "arrivals"]
 
 
-def batch_partials(first: DataFrame, titled: DataFrame, late_seconds: int = 3600
-                   ) -> dict[str, DataFrame]:
-    """Mergeable per-batch aggregates of first deliveries (``titled`` adds the title)."""
-    from reelspark.functions.columns import utc_day_of_timestamp
+def batch_partials(batch: DataFrame, first: DataFrame, late_seconds: int = 3600) -> dict[str, DataFrame]:
+    """Mergeable aggregates of a batch's first deliveries, and its latest arrival."""
     rating_sums = [F.count("*").alias("n_events"), F.count("rating").alias("n_rated"),
                    F.sum("rating").alias("sum_rating")]
-    day = F.window("event_time", "1 day").start.alias("window_start")
+    by_day = (first.withColumn("window_start", F.window("event_time", "1 day").start)
+              .withColumn("in_time", F.col("arrival_time") < final_at()))
     delay = F.col("arrival_time").cast("long") - F.col("event_time").cast("long")
     return {
         "movie_partials": first.groupBy("movie_id").agg(
@@ -203,12 +160,12 @@ def batch_partials(first: DataFrame, titled: DataFrame, late_seconds: int = 3600
             *rating_sums, F.min("event_time").alias("first_event_time"),
             F.max("event_time").alias("last_event_time")),
         "user_movies": first.select("user_id", "movie_id").distinct(),
-        "day_partials": first.groupBy(day).agg(*rating_sums),
-        "day_users": first.select(day, "user_id").distinct(),
-        "title_partials": titled.groupBy("title").agg(F.count("*").alias("n_events")),
+        "day_partials": by_day.groupBy("window_start", "in_time").agg(*rating_sums),
+        "day_users": by_day.select("window_start", "in_time", "user_id").distinct(),
         "late_partials": first.groupBy(utc_day_of_timestamp("arrival_time").alias("arrival_day"))
         .agg(F.count("*").alias("n_events"), F.count_if(delay > F.lit(late_seconds)).alias("n_late"),
              F.max(delay).alias("max_delay_seconds")),
+        "arrivals": batch.agg(F.max("arrival_time").alias("last_arrival")),
     }
 
 
@@ -220,18 +177,19 @@ def _sum_merge(keys: list[str], sums: list[str], mins: tuple = (), maxes: tuple
     return merge
 
 
-# How each partial table re-aggregates when batches are compacted.
-PARTIAL_MERGE = {
+#: How tables are merged when batches are compacted; the others are kept as they are.
+MERGES = {
+    "events": lambda df: df.repartitionByRange("event_id").sortWithinPartitions("event_id"),
     "movie_partials": _sum_merge(["movie_id"], ["n_events", "n_rated", "sum_rating"],
                                  maxes=("last_event_time",)),
     "user_partials": _sum_merge(["user_id"], ["n_events", "n_rated", "sum_rating"],
                                 mins=("first_event_time",), maxes=("last_event_time",)),
     "user_movies": lambda df: df.distinct(),
-    "day_partials": _sum_merge(["window_start"], ["n_events", "n_rated", "sum_rating"]),
+    "day_partials": _sum_merge(["window_start", "in_time"], ["n_events", "n_rated", "sum_rating"]),
     "day_users": lambda df: df.distinct(),
-    "title_partials": _sum_merge(["title"], ["n_events"]),
     "late_partials": _sum_merge(["arrival_day"], ["n_events", "n_late"],
                                 maxes=("max_delay_seconds",)),
+    "arrivals": lambda df: df.agg(F.max("last_arrival").alias("last_arrival")),
 }
 
 
@@ -276,38 +234,27 @@ def late_arrivals(late_partials: DataFrame) -> DataFrame:
         F.max("max_delay_seconds").alias("max_delay_seconds"))
 
 
-def title_counts(title_partials: DataFrame) -> DataFrame:
-    return title_partials.groupBy("title").agg(F.sum("n_events").alias("n_events"))
+def window_finality(day_partials: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per event day: when it closes, whether it has, and its events in time and too late."""
+    def events(in_time: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(in_time, F.col("n_events"))), F.lit(0))
 
+    latest = F.lit(arrivals.agg(F.max("last_arrival")).first()[0])
+    return day_partials.groupBy("window_start").agg(
+        events(F.col("in_time")).alias("n_events"), events(~F.col("in_time")).alias("n_too_late")
+    ).select("window_start", final_at().alias("final_at"),
+             F.coalesce(final_at() <= latest, F.lit(False)).alias("is_final"), "n_events", "n_too_late")
 
-def top_titles(counts: DataFrame, n: int = 10) -> DataFrame:
+
+def top_titles(movie_partials: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Titles with fewer than ``n`` titles counted strictly higher; ties kept."""
-    from reelspark.operators.ranking import top_with_ties
+    per_movie = movie_partials.groupBy("movie_id").agg(F.sum("n_events").alias("n_events"))
+    counts = (per_movie.join(movies.select("movie_id", "title"), "movie_id", "left")
+              .groupBy("title").agg(F.sum("n_events").alias("n_events")))
     return top_with_ties(counts, "n_events", n, "rank")
 
 
-def merge_feed_into_ratings(spark: SparkSession, stream: DataFrame, table: MergeOnReadTable,
-                            checkpoint: str) -> None:
-    """Append every micro-batch's valid first deliveries to the merge-on-read ratings table.
-
-    A batch writes only its own rows (``user_id, movie_id, rating, rated_at,
-    event_id``), so its cost does not grow with the table; a replayed batch
-    overwrites its own delta.
-    """
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
-        first = earliest_delivery(batch).where(is_half_star("rating")).coalesce(files)
-        table.append(first.select("user_id", "movie_id", "rating",
-                                  F.col("event_time").cast("long").alias("rated_at"),
-                                  "event_id"), batch_id)
-        batch.unpersist()
-
-    query = (stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-
-
-def resolve_feed(ratings: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Newest rating per (user, movie) over the ratings and the feed deltas."""
-    return upsert_latest(ratings, deltas, "event_id")
+def merge_events(ratings: DataFrame, events: DataFrame) -> DataFrame:
+    """Latest rating per user and movie over the ratings and the valid ones among first deliveries."""
+    rated = events.where(is_half_star("rating")).withColumn("rated_at", F.col("event_time").cast("long"))
+    return upsert_latest(ratings, rated, "event_id")

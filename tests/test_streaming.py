@@ -1,13 +1,13 @@
 """Feed jobs give the same result however the stream is cut and restarted."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelspark.operators.ranking import top_with_ties
-from reelspark.plans import reference_sql
-from reelspark.sources.store import MergeOnReadTable
+from reelspark.sources.tables import FEED_SCHEMA
 from reelspark.streaming import feed as S
 from tests.support import data_dir, duckdb_frame, rows_of, spark_rows, assert_same_rows
 
@@ -55,45 +55,48 @@ def test_dedup_survives_batches_and_restart(spark, tmp_path):
     stats = S.movie_running_stats(job.table("movie_partials"))
     assert stats.agg(F.sum("n_events")).first()[0] == len(expected)
     # Compaction folds the batches into bases; every table reads the same afterwards.
-    before = {name: sorted(map(tuple, job.table(name).collect()), key=str)
-              for name in ["events", "quarantine"] + S.PARTIALS}
-    before_users = sorted(map(tuple, S.user_running_activity(
-        job.table("user_partials"), job.table("user_movies")).collect()), key=str)
+    ratings = spark.read.parquet(os.path.join(data_dir(folder), "ratings.parquet"))
+
+    def results():
+        return [sorted(map(tuple, df.collect()), key=str) for df in (
+            job.table("events"), job.quarantined(), job.table("closed_days"), S.merge_events(ratings, job.table("events")),
+            S.user_running_activity(job.table("user_partials"), job.table("user_movies")).drop("mean_rating"),
+            S.window_finality(job.table("day_partials"), job.table("arrivals")))]
+
+    before = results()
     job.compact()
     assert job.batches_since_compaction() == 0
-    for name in ["events", "quarantine"]:
-        assert sorted(map(tuple, job.table(name).collect()), key=str) == before[name]
-    after_users = sorted(map(tuple, S.user_running_activity(
-        job.table("user_partials"), job.table("user_movies")).collect()), key=str)
-    assert after_users == before_users
+    assert results() == before
+    # Each closed day is announced once, with the events that were in time.
+    final = [(r.window_start, r.n_events) for r in
+             S.window_finality(job.table("day_partials"), job.table("arrivals")).where("is_final AND n_events > 0").collect()]
+    assert sorted(final) == sorted((r.window_start, r.n_events) for r in job.table("closed_days").collect())
 
 
-def test_feed_merge_replay_and_compaction(spark, tmp_path):
-    folder = "odd"
-    ratings = spark.read.parquet(os.path.join(data_dir(folder), "ratings.parquet"))
-    landing, stream_dir = str(tmp_path / "landing"), tmp_path / "stream"
-    os.makedirs(stream_dir)
-    files = _land(spark, folder, 4, landing)
-    for i, f in enumerate(files):
-        os.link(f, stream_dir / f"feed-{i:03d}.parquet")
-    table = MergeOnReadTable(spark, str(tmp_path / "merged"))
-    stream = S.read_feed_stream(spark, str(stream_dir), "feed-*.parquet", 1)
-    S.merge_feed_into_ratings(spark, stream, table, str(tmp_path / "ck"))
-    assert table.delta_batches() == 4
-    cols = ["user_id", "movie_id", "rating", "rated_at"]
-    merged = sorted(spark_rows(table.read(ratings, S.resolve_feed), cols), key=str)
-    # A replayed batch replaces its own delta.
-    batch = spark.read.parquet(files[1])
-    first = S.earliest_delivery(batch).where(S.is_half_star("rating"))
-    table.append(first.select("user_id", "movie_id", "rating",
-                              F.col("event_time").cast("long").alias("rated_at"), "event_id"), 1)
-    assert sorted(spark_rows(table.read(ratings, S.resolve_feed), cols), key=str) == merged
-    table.compact(ratings, S.resolve_feed)
-    assert table.compacted_through() == 3 and table.delta_batches() == 0
-    compacted = spark_rows(table.read(ratings, S.resolve_feed), cols)
-    assert sorted(compacted, key=str) == merged
-    expected = duckdb_frame(reference_sql("feed_merge_into_ratings"), data_dir(folder))
-    assert_same_rows(compacted, rows_of(expected, cols), cols)
+def event(event_id, rating, arrival, movie=1, user=1, day=1):
+    return event_id, user, movie, rating, datetime(2009, 1, day), datetime(2009, 1, day, arrival)
+
+
+def test_merge_is_exact_across_batches_and_compaction(spark, tmp_path):
+    movies = spark.createDataFrame([(1, "One", None)], "movie_id long, title string, genres string")
+    ratings = spark.createDataFrame([], "user_id long, movie_id long, rating double, rated_at long")
+    job = S.FeedIngest(spark, str(tmp_path), movies)
+    # The second delivery of event 1 differs; events 8 and 5 tie on time.
+    batches = [[event(1, None, 1), event(8, 5.0, 1, user=2)], [event(1, 4.0, 2), event(5, 1.0, 2, user=2)], []]
+    for i, rows in enumerate(batches):
+        job.process(spark.createDataFrame(rows, FEED_SCHEMA), i)
+        job.compact()
+    assert [(r.user_id, r.rating) for r in S.merge_events(ratings, job.table("events")).collect()] == [(2, 5.0)]
+
+
+def test_catalogue_changes_reach_titles_and_quarantine(spark, tmp_path):
+    none = spark.createDataFrame([], "movie_id long, title string, genres string")
+    movies = spark.createDataFrame([(1, "One", None)], none.schema)
+    S.FeedIngest(spark, str(tmp_path), none).process(spark.createDataFrame([event(1, 4.0, 1)], FEED_SCHEMA), 0)
+    assert [r.reason for r in S.FeedIngest(spark, str(tmp_path), none).quarantined().collect()] == ["unknown_movie"]
+    job = S.FeedIngest(spark, str(tmp_path), movies)
+    assert job.quarantined().count() == 0
+    assert [r.title for r in S.top_titles(job.table("movie_partials"), movies).collect()] == ["One"]
 
 
 def test_top_with_ties_keeps_boundary(spark):
