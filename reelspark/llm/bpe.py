@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,10 @@ WORDS = regex.compile(rf" ?\p{{L}}++| ?\p{{N}}++|'(?:[stmd]|re|ve|ll)| ?[^{SPACE
                       rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 #: Latest words whose ids a task remembers; as many earlier ones are kept beside them.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 #: Texts whose ids and decoded text a task holds at a time.
-AT_ONCE = 200
+AT_ONCE = 100
 
 NEVER = 1 << 60
 
@@ -57,6 +57,10 @@ class Words(dict):
         ids = self[word] = self.earlier.get(word) or self.encode(word.encode())
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.earlier = {}
+
 
 class BytePairEncoder:
     """Encodes and decodes with a byte-level vocabulary in the JSON format of tokenizer files."""
@@ -90,7 +94,7 @@ class BytePairEncoder:
             if len(token) == 1 or i in parts:
                 self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
         self.automaton.make_automaton()
-        self.follows = functools.lru_cache(1 << 18)(self.can_follow)
+        self.follows = functools.lru_cache(1 << 17)(self.can_follow)
         self.words = Words(self.encode_word)
 
     @staticmethod
@@ -164,17 +168,20 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     source = docs.sparkSession.sparkContext.broadcast(read_file(docs.sparkSession, vocabulary))
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(source.value)
-        for texts in batches:
-            for start in range(0, len(texts), AT_ONCE):
-                ids = [bpe.encode(text or "") for text in texts.iloc[start:start + AT_ONCE]]
-                yield pd.DataFrame({"n_tokens": [len(x) // 4 for x in ids], "ids": ids,
-                                    "decoded": [bpe.decode(x) for x in ids]})
-
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    found = F.pandas_udf(encode, "n_tokens long, ids binary, decoded string")
-    return docs.select("doc_id", found("text").alias("found")).select("doc_id", "found.*")
+        for batch in batches:
+            for start in range(0, batch.num_rows, AT_ONCE):
+                rows = batch.slice(start, AT_ONCE)
+                ids = [bpe.encode(text or "") for text in rows["text"].to_pylist()]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": rows["doc_id"], "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    "ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(bpe.decode, ids), pa.string())})
+        bpe.words.forget()  # The Python process lives on for other tasks, which need the memory.
+
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
+                                   "ids binary, decoded string")
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
