@@ -10,6 +10,7 @@ the right one; following the last tokens back gives the ids.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 from collections.abc import Iterator
 
@@ -57,10 +58,6 @@ class Words(dict):
         ids = self[word] = self.earlier.get(word) or self.encode(word.encode())
         return ids
 
-    def forget(self) -> None:
-        self.clear()
-        self.earlier = {}
-
 
 class BytePairEncoder:
     """Encodes and decodes with a byte-level vocabulary in the JSON format of tokenizer files."""
@@ -147,12 +144,6 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(source: bytes) -> BytePairEncoder:
-    """One encoder for all tasks of a Python process."""
-    return BytePairEncoder(source)
-
-
 def read_file(spark: SparkSession, path: str) -> bytes:
     """A tokenizer file, from any store that Spark reads."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
@@ -169,7 +160,7 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
     source = docs.sparkSession.sparkContext.broadcast(read_file(docs.sparkSession, vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(source.value)
+        bpe = BytePairEncoder(source.value)
         for batch in batches:
             for start in range(0, batch.num_rows, AT_ONCE):
                 rows = batch.slice(start, AT_ONCE)
@@ -177,7 +168,9 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows["doc_id"], "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
                     "ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(bpe.decode, ids), pa.string())})
-        bpe.words.forget()  # The Python process lives on for other tasks, which need the memory.
+        # The Python process lives on for other tasks, which need the memory.
+        del bpe
+        gc.collect()
 
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
