@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 #: least characters for a chunk to count as a passage.
 ROLLING, CUT_EVERY, FEWEST, MOST, LEAST_CHARS = 2, 2, 2, 64, 40
 
+#: Texts whose passages a task holds at a time.
+AT_ONCE = 500
+
 MASK = (1 << 64) - 1
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -40,14 +43,15 @@ def line_chunks(text: str) -> Iterator[tuple[int, int, int]]:
 def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each chunk of several lines, with its text."""
     for batch in batches:
-        out = []
-        for key, of_text, text in batch[["key", "of_text", "text"]].itertuples(index=False):
-            lines = text.split("\n")
-            for start, n, value in line_chunks(text):
-                body = "\n".join(lines[start:start + n])
-                if n >= FEWEST and len(body) >= LEAST_CHARS:
-                    out.append((key, of_text, start, n, value - (1 << 63), body))
-        yield pd.DataFrame(out, columns=["key", "of_text", "start", "n", "chunk", "body"])
+        for at in range(0, len(batch), AT_ONCE):
+            out = []
+            for key, of_text, text in batch[["key", "of_text", "text"]][at:at + AT_ONCE].itertuples(index=False):
+                lines = text.split("\n")
+                for start, n, value in line_chunks(text):
+                    body = "\n".join(lines[start:start + n])
+                    if n >= FEWEST and len(body) >= LEAST_CHARS:
+                        out.append((key, of_text, start, n, value - (1 << 63), body))
+            yield pd.DataFrame(out, columns=["key", "of_text", "start", "n", "chunk", "body"])
 
 
 def without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
