@@ -56,16 +56,46 @@ def keep_latest(candidates: DataFrame, order: list[Column]) -> DataFrame:
         F.col("_w.rated_at").alias("rated_at"))
 
 
-def upsert_latest(ratings: DataFrame, new_rows: DataFrame, sequence: str) -> DataFrame:
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """The latest rating per user and movie; ties prefer the larger, then a non-null rating."""
+    return keep_latest(ratings, [F.col("rated_at"), F.col("rating"), F.col("rating").isNotNull()])
+
+
+def upsert_latest(ratings: DataFrame, new_rows: DataFrame, *sequence: str) -> DataFrame:
     """Ratings plus new rows, keeping per user and movie the latest rating.
 
-    Ties on time prefer new rows, then the larger ``sequence`` (line or event id),
-    then the larger rating, then a non-null rating.
+    Ties on time prefer new rows, then the larger ``sequence`` (drop and line, or event
+    id), then the larger rating, then a non-null rating.
     """
-    old = ratings.select("user_id", "movie_id", "rating", "rated_at",
-                         F.lit(0).alias("_new"), F.lit(None).cast("long").alias("_seq"))
-    new = new_rows.select("user_id", "movie_id", "rating", "rated_at",
-                          F.lit(1).alias("_new"), F.col(sequence).cast("long").alias("_seq"))
-    order = [F.col("rated_at"), F.col("_new"), F.col("_seq"), F.col("rating"),
+    old = ratings.select("user_id", "movie_id", "rating", "rated_at", F.lit(0).alias("_new"),
+                         *[F.lit(None).cast("long").alias(f"_{c}") for c in sequence])
+    new = new_rows.select("user_id", "movie_id", "rating", "rated_at", F.lit(1).alias("_new"),
+                          *[F.col(c).cast("long").alias(f"_{c}") for c in sequence])
+    order = [F.col("rated_at"), F.col("_new"), *[F.col(f"_{c}") for c in sequence], F.col("rating"),
              F.col("rating").isNotNull()]
     return keep_latest(old.unionByName(new), order)
+
+
+def newest_release(releases: DataFrame) -> DataFrame:
+    """Title and genres of each movie in the last release (``drop``) that names it."""
+    return (releases.groupBy("movie_id").agg(F.max_by(F.struct("title", "genres"), "drop").alias("_last"))
+            .select("movie_id", "_last.title", "_last.genres"))
+
+
+def refresh_report(before: DataFrame, after: DataFrame, movies: DataFrame, catalogue: DataFrame,
+                   new_ratings: DataFrame) -> DataFrame:
+    """What a refresh changed, for each movie with new ratings or a new or changed catalogue row:
+    its title, its ``catalogue_change``, and rating count and mean before and after."""
+    def per_movie(ratings: DataFrame, when: str) -> DataFrame:
+        return ratings.groupBy("movie_id").agg(F.count("*").alias(f"n_{when}"),
+                                               F.avg("rating").alias(f"mean_{when}"))
+
+    changes = (release_diff(movies, catalogue).where(F.col("status").isin("new", "changed"))
+               .select("movie_id", F.col("status").alias("change")))
+    touched = new_ratings.select("movie_id").distinct().join(changes, "movie_id", "full_outer")
+    return (touched.join(catalogue.select("movie_id", "title"), "movie_id", "left")
+            .join(per_movie(before, "before"), "movie_id", "left")
+            .join(per_movie(after, "after"), "movie_id", "left")
+            .select("movie_id", "title", F.coalesce("change", F.lit("same")).alias("catalogue_change"),
+                    F.coalesce("n_before", F.lit(0)).alias("n_before"),
+                    F.coalesce("n_after", F.lit(0)).alias("n_after"), "mean_before", "mean_after"))

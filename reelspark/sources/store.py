@@ -1,4 +1,4 @@
-"""Tables updated in place: numbered versions, and tables that streams append to.
+"""Tables updated in place: numbered versions, and tables that file drops or streams are added to.
 
 Each merge writes a new version folder, a file naming the fingerprint of
 what was applied, and then its ``_COMPLETE`` marker.  Readers take the newest complete
@@ -13,8 +13,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelspark.sources.snapshot import _fs, complete_attempt, path_exists, write_marker
+from reelspark.sources.snapshot import MARKER, _fs, complete_attempt, path_exists, write_marker
 
 APPLIED = "_APPLIED_"
 
@@ -59,6 +60,38 @@ class VersionedTable:
         return self.spark.read.parquet(f"{version}/data")
 
 
+class DropTable:
+    """Rows of file drops, each added once in a folder of its own; ``drop`` numbers them by arrival.
+
+    Earlier drops are never rewritten.  A folder counts from its ``_COMPLETE`` marker on, so
+    a drop whose writing was stopped is written again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    def drops(self) -> dict[str, str]:
+        """Folder of each drop by fingerprint, in order of arrival."""
+        found: dict[str, str] = {}
+        if path_exists(self.spark, self.location):
+            for name in sorted(file_names(self.spark, self.location)):
+                if path_exists(self.spark, f"{self.location}/{name}/{MARKER}"):
+                    found.setdefault(name.split("-")[1], name)
+        return found
+
+    def add(self, rows: DataFrame, fingerprint: str) -> DataFrame:
+        """Write ``rows`` unless this drop is there already, and return the rows of all drops."""
+        drops = self.drops()
+        if fingerprint not in drops:
+            number = 1 + max((int(name.split("-")[0]) for name in drops.values()), default=0)
+            name = f"{number:08d}-{fingerprint}-{uuid.uuid4().hex[:8]}"
+            rows.withColumn("drop", F.lit(number)).write.parquet(f"{self.location}/{name}/data")
+            write_marker(self.spark, f"{self.location}/{name}")
+            drops[fingerprint] = name
+        return self.spark.read.parquet(*[f"{self.location}/{name}/data" for name in drops.values()])
+
+
 class BatchTable:
     """A table that a stream appends to, one folder for each micro-batch.
 

@@ -5,7 +5,7 @@ import pytest
 from reelspark.plans import ingest
 from reelspark.session import table_path
 from reelspark.sources.lines import parse_movie_lines, parse_rating_lines
-from reelspark.sources.store import VersionedTable
+from reelspark.sources.store import DropTable
 from reelspark.sources.tables import table_location
 from tests.support import data_dir
 
@@ -14,24 +14,62 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple(str(x) for x in t))
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    previous = spark.conf.get("reelspark.warehouse", None)
+    spark.conf.set("reelspark.warehouse", str(tmp_path / "warehouse"))
+    yield
+    spark.conf.set("reelspark.warehouse", previous) if previous else spark.conf.unset("reelspark.warehouse")
+
+
 @pytest.mark.parametrize("job, store_name, source", [
-    (ingest.catalogue_upsert, "catalogue", "movies"),
-    (ingest.ratings_upsert_latest, "ratings_store", "ratings"),
+    (ingest.catalogue_upsert, "catalogue_releases", "movies"),
+    (ingest.ratings_upsert_latest, "rating_drops", "ratings"),
 ])
-def test_rerun_changes_nothing(spark, tmp_path, job, store_name, source):
-    previous = spark.conf.get("reelspark.warehouse", None)
-    spark.conf.set("reelspark.warehouse", str(tmp_path))
-    try:
-        folder = data_dir("sf0.001")
-        first = _rows(job(spark, folder))
-        store = VersionedTable(spark, table_path(spark, store_name, table_location(folder, source)))
-        version = store.current()
-        second = _rows(job(spark, folder))
-        assert first == second
-        assert store.current() == version
-    finally:
-        spark.conf.set("reelspark.warehouse", previous) if previous else spark.conf.unset(
-            "reelspark.warehouse")
+def test_rerun_changes_nothing(spark, warehouse, job, store_name, source):
+    folder = data_dir("sf0.001")
+    first = _rows(job(spark, folder))
+    store = DropTable(spark, table_path(spark, store_name, table_location(folder, source)))
+    drops = store.drops()
+    assert len(drops) == 1
+    assert first == _rows(job(spark, folder))
+    assert store.drops() == drops
+
+
+def test_later_drops_win_and_base_tables_may_change(spark, warehouse, tmp_path):
+    def write(name, rows, schema, where=tmp_path):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{where}/{name}.parquet")
+
+    def drop(folder, title, stars):
+        # Made-up drops: one catalogue line and one rating line each.
+        for name, line in [("movie_lines", f"1::{title}::Drama"), ("rating_lines", f"5::1::{stars}::900")]:
+            write(name, [(1, "f", line)], "line_id long, source_file string, line string", folder)
+
+    movies, ratings = "movie_id long, title string, genres string", "user_id long, movie_id long, rating double, rated_at long"
+    write("movies", [(1, "Old", "Drama"), (2, "Two", None)], movies)
+    write("ratings", [(5, 1, 2.0, 900), (6, 2, None, None)], ratings)
+    results = []
+    kept = {}
+    for title, stars in [("First", 3), ("Second", 1), ("First", 3)]:
+        if title not in kept:
+            kept[title] = tmp_path / title
+            drop(kept[title], title, stars)
+        for name in ["movie_lines.parquet", "rating_lines.parquet"]:
+            link = tmp_path / name
+            link.unlink(missing_ok=True)
+            link.symlink_to(kept[title] / name)
+        results.append((_rows(ingest.catalogue_upsert(spark, str(tmp_path))),
+                        _rows(ingest.ratings_upsert_latest(spark, str(tmp_path)))))
+    assert results[0] == ([(1, "First", "Drama", "release"), (2, "Two", None, "kept")],
+                          [(5, 1, 3.0, 900), (6, 2, None, None)])
+    assert results[1][0][0][1] == "Second" and results[1][1][0][2] == 1.0
+    report = {r.movie_id: r for r in ingest.drop_refresh_run(spark, str(tmp_path)).collect()}
+    assert list(report) == [1]
+    assert tuple(report[1]) == (1, "Second", "changed", 1, 1, 2.0, 1.0)
+    assert results[2] == results[1]
+    write("movies", [(1, "Old", "Drama"), (3, "Three", "War")], movies)
+    assert _rows(ingest.catalogue_upsert(spark, str(tmp_path))) == [
+        (1, "Second", "Drama", "release"), (3, "Three", "War", "kept")]
 
 
 def test_rating_line_shapes(spark):
