@@ -14,7 +14,7 @@ import calendar
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.columns import (is_half_star, release_year, known_user_rows,
@@ -288,16 +288,11 @@ def harsh_active_users(ratings: DataFrame, mean_below: float = 3.0,
             .select("user_id", "total_ratings", "mean_rating", "activity_rank"))
 
 
-def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Rows of the ratings table breaking each expectation of the source schema.
-
-    One scan: rows are grouped by all four columns (nulls equal) and rolled up
-    to (user, movie), so repeated rows and repeated keys fall out of the group
-    counts, and every row-level check is summed with its group's weight.
-    """
+def row_checks() -> dict[str, Column]:
+    """What a single rating row can break of the source schema."""
     r, t = F.col("rating"), F.col("rated_at")
     in_range = (r >= F.lit(0.5)) & (r <= F.lit(5.0))
-    row_checks = {
+    return {
         "null_rating": r.isNull(),
         "rating_out_of_range": r.isNotNull() & ~in_range,
         "rating_off_step": in_range & ~is_half_star(r),
@@ -305,17 +300,45 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "rated_at_out_of_span": t.isNotNull() & ((t < F.lit(SPAN_START)) | (t >= F.lit(SPAN_END))),
         "user_zero": F.col("user_id") == F.lit(0),
     }
+
+
+def clean_and_rejected(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest valid row per user and movie, and all other rows with their ``reasons``.
+
+    Ties on time prefer the larger rating.  Values are never repaired.
+    """
+    known = movies.select("movie_id", F.lit(True).alias("_known")).distinct()
+    checks = row_checks() | {"orphan_movie": F.col("_known").isNull()}
+    reasons = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in checks.items()]))
+    marked = ratings.join(known, "movie_id", "left").select("user_id", "movie_id", "rating", "rated_at",
+                                                            reasons.alias("reasons"))
+    latest_first = Window.partitionBy("user_id", "movie_id").orderBy(F.desc("rated_at"), F.desc("rating"))
+    valid = marked.where(F.size("reasons") == 0).withColumn("_place", F.row_number().over(latest_first))
+    repeated = (valid.where(F.col("_place") > 1).drop("_place")
+                .withColumn("reasons", F.array(F.lit("repeated_key"))))
+    return (valid.where(F.col("_place") == 1).drop("_place", "reasons"),
+            marked.where(F.size("reasons") > 0).unionByName(repeated))
+
+
+def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rows of the ratings table breaking each expectation of the source schema.
+
+    One scan: rows are grouped by all four columns (nulls equal) and rolled up
+    to (user, movie), so repeated rows and repeated keys fall out of the group
+    counts, and every row-level check is summed with its group's weight.
+    """
+    broken = row_checks()
     rows = ratings.groupBy("user_id", "movie_id", "rating", "rated_at").agg(
         F.count("*").alias("_n"))
     weighted = {k: F.sum(F.when(F.coalesce(c, F.lit(False)), F.col("_n")).otherwise(F.lit(0)))
-                for k, c in row_checks.items()}
+                for k, c in broken.items()}
     keys = rows.groupBy("user_id", "movie_id").agg(
         F.sum("_n").alias("_rows"), F.count("*").alias("_distinct_rows"),
         *[v.alias(k) for k, v in weighted.items()])
     known = movies.select("movie_id", F.lit(True).alias("_known")).distinct()
     keys = keys.join(known, "movie_id", "left")
     wide = keys.agg(
-        *[F.sum(k).alias(k) for k in row_checks],
+        *[F.sum(k).alias(k) for k in broken],
         (F.sum("_rows") - F.sum("_distinct_rows")).alias("repeated_row"),
         (F.sum("_rows") - F.count("*")).alias("repeated_key"),
         F.sum(F.when(F.col("_known").isNull(), F.col("_rows")).otherwise(F.lit(0)))

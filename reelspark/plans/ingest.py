@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators.merge import (latest_ratings, newest_release, refresh_report, release_diff,
                                        upsert_catalogue, upsert_latest)
+from reelspark.operators.profiles import clean_and_rejected
 from reelspark.plans import inputs
 from reelspark.session import table_path
 from reelspark.sources.lines import (latest_release, parse_movie_lines, parse_rating_lines,
@@ -122,3 +123,22 @@ def drop_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = inputs.ratings(spark, data_dir)
     return refresh_report(latest_ratings(ratings), ratings_upsert_latest(spark, data_dir),
                           inputs.movies(spark, data_dir), catalogue_upsert(spark, data_dir), new_ratings)
+
+
+def clean_ratings_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ratings that models and profiles should read, one valid row per user and
+    movie, and every other row with its reasons to quarantine."""
+    ratings = inputs.ratings(spark, data_dir)
+
+    def build():
+        clean, rejected = clean_and_rejected(ratings, inputs.movies(spark, data_dir))
+        return {"clean": clean, "quarantine": rejected}
+
+    def verify(tables: dict[str, DataFrame]) -> None:
+        split, given = sum(table.count() for table in tables.values()), ratings.count()
+        if split != given:
+            raise ValueError(f"{given} ratings were split into {split} rows")
+
+    paths = [table_location(data_dir, "ratings"), table_location(data_dir, "movies")]
+    tables, _ = load_or_build(spark, "clean_ratings", paths, build, ["clean", "quarantine"], verify=verify)
+    return tables["clean"]

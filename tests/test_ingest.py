@@ -2,7 +2,8 @@
 
 import pytest
 
-from reelspark.plans import ingest
+from reelspark.operators.profiles import clean_and_rejected, quality_report
+from reelspark.plans import ingest, inputs
 from reelspark.session import table_path
 from reelspark.sources.lines import parse_movie_lines, parse_rating_lines
 from reelspark.sources.store import DropTable
@@ -72,6 +73,16 @@ def test_later_drops_win_and_base_tables_may_change(spark, warehouse, tmp_path):
         (1, "Second", "Drama", "release"), (3, "Three", "War", "kept")]
 
 
+def test_clean_ratings_pass_every_check_and_stay_as_they_are(spark):
+    ratings, movies = inputs.ratings(spark, data_dir("odd")), inputs.movies(spark, data_dir("odd"))
+    clean, rejected = clean_and_rejected(ratings, movies)
+    assert {r.n_rows for r in quality_report(clean, movies).collect()} == {0}
+    assert clean.count() + rejected.count() == ratings.count()
+    assert rejected.where("size(reasons) = 0").count() == 0
+    again, none = clean_and_rejected(clean, movies)
+    assert none.count() == 0 and again.exceptAll(clean).count() == 0 and again.count() == clean.count()
+
+
 def test_rating_line_shapes(spark):
     # Made-up drop lines covering each accepted and rejected shape.
     lines = ["1::2::4::100", "1::2::4.0::100\r", " 3 :: 4 :: 4.5 :: 200 ", "5\t6\t3\t300",
