@@ -1,7 +1,8 @@
-"""Removal of repeated multi-line passages through content-defined line chunks.
+"""Removal of repeated passages, found through runs of whole lines.
 
-A rolling hash over line hashes decides after which lines a text is cut, so a
-passage shared by two documents is cut alike wherever it stands in them.
+Every line starts and ends a shortest run of lines that is long enough to count
+as a passage.  A longer passage is made up of such runs whatever stands around
+it, so cutting all runs that stand elsewhere too removes it up to its edges.
 """
 
 from __future__ import annotations
@@ -13,93 +14,107 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lines under the rolling hash, one cut in CUT_EVERY lines, lines per chunk, and the
-#: least characters for a chunk to count as a passage.
-ROLLING, CUT_EVERY, FEWEST, MOST, LEAST_CHARS = 2, 2, 2, 64, 40
+from reelspark.sources.snapshot import materialize
+
+#: The least characters of a passage, with the line ends inside it.
+LEAST_CHARS = 40
 
 #: Texts whose passages a task holds at a time.
 AT_ONCE = 500
 
-MASK = (1 << 64) - 1
-FACTOR = 0x9E3779B97F4A7C15
-
 
-def line_chunks(text: str) -> Iterator[tuple[int, int, int]]:
-    """``(first line, lines, hash)`` of each chunk of a text, in order."""
-    hashes = [xxhash.xxh64_intdigest(line) for line in text.split("\n")]
-    out_factor = pow(FACTOR, ROLLING, 1 << 64)
-    start, rolling, chunk = 0, 0, 0
-    for i, value in enumerate(hashes):
-        rolling = (rolling * FACTOR + value) & MASK
-        if i >= ROLLING:
-            rolling = (rolling - hashes[i - ROLLING] * out_factor) & MASK
-        chunk = (chunk * FACTOR + value) & MASK
-        lines = i + 1 - start
-        if lines >= FEWEST and (rolling >> 32) % CUT_EVERY == 0 or lines == MOST or i + 1 == len(hashes):
-            yield start, lines, chunk
-            start, chunk = i + 1, 0
+def line_runs(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """``(first line, lines)`` of the shortest passage from each line on and of the shortest up to each line."""
+    start, chars = 0, -1
+    for end, line in enumerate(lines):
+        chars += len(line) + 1
+        if chars < LEAST_CHARS and start:
+            yield start - 1, end + 2 - start
+        while chars >= LEAST_CHARS:
+            yield start, end + 1 - start
+            chars -= len(lines[start]) + 1
+            start += 1
 
 
 def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each chunk of several lines, with its text."""
+    """One row for each run of lines, with its hash and whether its text has no other line."""
     for batch in batches:
         for at in range(0, len(batch), AT_ONCE):
             out = []
             for key, of_text, text in batch[["key", "of_text", "text"]][at:at + AT_ONCE].itertuples(index=False):
                 lines = text.split("\n")
-                for start, n, value in line_chunks(text):
-                    body = "\n".join(lines[start:start + n])
-                    if n >= FEWEST and len(body) >= LEAST_CHARS:
-                        out.append((key, of_text, start, n, value - (1 << 63), body))
-            yield pd.DataFrame(out, columns=["key", "of_text", "start", "n", "chunk", "body"])
+                for start, n in line_runs(lines):
+                    value = xxhash.xxh64_intdigest("\n".join(lines[start:start + n]))
+                    out.append((key, of_text, start, n, value - (1 << 63), len(lines) == 1))
+            yield pd.DataFrame(out, columns=["key", "of_text", "start", "n", "run", "alone"])
 
 
-def without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
-    """The text without the runs ``(start, n)`` of lines."""
+def wordings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lines of the given runs of each text."""
+    for batch in batches:
+        for at in range(0, len(batch), AT_ONCE):
+            out = {}
+            for text, runs in batch[["text", "runs"]][at:at + AT_ONCE].itertuples(index=False):
+                lines = text.split("\n")
+                for run in runs:
+                    out[run["run"], "\n".join(lines[run["start"]:run["start"] + run["n"]])] = None
+            yield pd.DataFrame(list(out), columns=["run", "body"])
+
+
+def without_lines(text: pd.Series, gone: pd.Series) -> pd.DataFrame:
+    """The text without the lines in any of the runs ``(start, n)``, and how many these were."""
     out = []
     for body, runs in zip(text, gone, strict=True):
+        cut = set()
         if runs is not None and len(runs):
-            lines = body.split("\n")
-            for run in sorted(runs, key=lambda run: -run["start"]):
-                del lines[run["start"]:run["start"] + run["n"]]
-            body = "\n".join(lines)
-        out.append(body)
-    return pd.Series(out, dtype=object)
+            cut = {i for run in runs for i in range(run["start"], run["start"] + run["n"])}
+            body = "\n".join(line for i, line in enumerate(body.split("\n")) if i not in cut)
+        out.append((body, len(cut)))
+    return pd.DataFrame(out, columns=["text", "lines"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Cut passages of several lines that stand elsewhere too; their first place keeps them.
-
-    The first place is the one with the smallest ``doc_id`` (null first), then
-    the earliest line.  Returns the rows and columns of ``docs`` with the
-    shortened ``text``, plus ``lines_removed``; a column of that name in
-    ``docs`` is replaced.  A text that is repeated as a whole becomes empty; null
-    and empty texts stay as they are.  Rows alike in id and text count as one
-    document and get the same result.
-
-    Chunks are compared by hash and then by their bytes: a hash that stands for
+    """Cut passages of one or more whole lines that stand elsewhere too; their first place keeps them.
+
+    A passage has at least LEAST_CHARS characters.  The first place is the one
+    with the smallest ``doc_id`` (null first), then the earliest line.  Returns
+    the rows and columns of ``docs`` with the shortened ``text``, plus
+    ``lines_removed``; a column of that name in ``docs`` is replaced.  A text
+    that is repeated as a whole becomes empty, but one of a single line is never
+    cut: it only keeps its line from standing in later texts.  Null and empty
+    texts stay as they are.  Rows alike in id and text count as one document and
+    get the same result.
+
+    Runs are compared by hash and then by their bytes: a hash that stands for
     two different passages removes nothing.
     """
     of_text = F.xxhash64("text")
-    chunks = (docs.where(F.col("text").contains("\n"))
-              .select(F.col("doc_id").cast("long").alias("key"), of_text.alias("of_text"), "text"))
-    found = with_null_ids(chunks).mapInPandas(
-        passages, "key long, of_text long, start int, n int, chunk long, body string")
+    texts = with_null_ids(docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("key"),
+                                                          of_text.alias("of_text"), "text"))
+    found = materialize(texts.mapInPandas(
+        passages, "key long, of_text long, start int, n int, run long, alone boolean"), "line-runs")
     place = F.struct("key", "of_text", "start")
-    repeated = (found.groupBy("chunk")
-                .agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                     F.min("body").alias("low"), F.max("body").alias("high"))
-                .where((F.col("first") != F.col("last")) & (F.col("low") == F.col("high")))
-                .select("chunk", "first"))
-    gone = (found.drop("body").join(repeated, "chunk").where(place != F.col("first"))
+    repeated = (found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                .where(F.col("first") != F.col("last")).select("run", "first"))
+    places = materialize(found.join(repeated, "run"), "repeated-line-runs")
+
+    runs = places.groupBy("key", "of_text").agg(F.collect_set(F.struct("start", "n", "run")).alias("runs"))
+    # Hashes that stand for two passages are a handful in any corpus.
+    unsure = F.broadcast(texts.join(runs, ["key", "of_text"]).select("text", "runs")
+                         .mapInPandas(wordings, "run long, body string")
+                         .groupBy("run").agg(F.min("body").alias("low"), F.max("body").alias("high"))
+                         .where("low <> high").select("run"))
+    # A run that overlaps its own first place, as in a column of equal values, belongs to it.
+    in_first = ((F.col("key") == F.col("first.key")) & (F.col("of_text") == F.col("first.of_text"))
+                & (F.col("start") < F.col("first.start") + F.col("n")))
+    gone = (places.where(~in_first & ~F.col("alone")).join(unsure, "run", "left_anti")
             .groupBy("key", "of_text").agg(F.collect_set(F.struct("start", "n")).alias("gone")))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), of_text.alias("of_text"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"))
-    joined = keyed.join(gone, ["key", "of_text"], "left")
-    removed = F.coalesce(F.aggregate("gone", F.lit(0), lambda total, run: total + run["n"]), F.lit(0))
-    cut = F.pandas_udf(without_lines, "string")
-    return joined.select(*[cut("row.text", "gone").alias(c) if c == "text" else F.col(f"row.`{c}`")
-                           for c in docs.columns if c != "lines_removed"], removed.alias("lines_removed"))
+    cut = F.pandas_udf(without_lines, "text string, lines int")
+    left = keyed.join(gone, ["key", "of_text"], "left").select("row", cut("row.text", "gone").alias("left"))
+    return left.select(*[F.col("left.text") if c == "text" else F.col(f"row.`{c}`")
+                         for c in docs.columns if c != "lines_removed"], F.col("left.lines").alias("lines_removed"))
 
 
 #: Stands for a missing id, and sorts before every other.

@@ -29,7 +29,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with repeated passages of several lines kept in one place only."""
+    """All documents with repeated passages of whole lines kept in one place only."""
     return line_dedup.remove_repeated_passages(documents(spark, data_dir))
 
 
