@@ -24,7 +24,10 @@ AT_ONCE = 500
 
 
 def line_runs(lines: list[str]) -> Iterator[tuple[int, int]]:
-    """``(first line, lines)`` of the shortest passage from each line on and of the shortest up to each line."""
+    """``(first line, lines)`` of the shortest passage from each line on and of the shortest up to each line.
+
+    Several lines that are too short for a passage count as a whole.
+    """
     start, chars = 0, -1
     for end, line in enumerate(lines):
         chars += len(line) + 1
@@ -34,6 +37,8 @@ def line_runs(lines: list[str]) -> Iterator[tuple[int, int]]:
             yield start, end + 1 - start
             chars -= len(lines[start]) + 1
             start += 1
+    if not start and len(lines) > 1:
+        yield 0, len(lines)
 
 
 def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,8 +81,8 @@ def without_lines(text: pd.Series, gone: pd.Series) -> pd.DataFrame:
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Cut passages of one or more whole lines that stand elsewhere too; their first place keeps them.
 
-    A passage has at least LEAST_CHARS characters.  The first place is the one
-    with the smallest ``doc_id`` (null first), then the earliest line.  Returns
+    A passage has at least LEAST_CHARS characters or is a whole text.  The first
+    place is the one with the smallest ``doc_id`` (null first), then the earliest line.  Returns
     the rows and columns of ``docs`` with the shortened ``text``, plus
     ``lines_removed``; a column of that name in ``docs`` is replaced.  A text
     that is repeated as a whole becomes empty, but one of a single line is never

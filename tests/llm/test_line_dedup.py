@@ -59,3 +59,14 @@ def test_passages_go_up_to_their_edges(spark):
     assert {r.doc_id: r.text for r in found} == left
     lines = {i: text.count("\n") - left[i].count("\n") for i, text in rows}
     assert {r.doc_id: r.lines_removed for r in found} == lines
+
+
+def test_nothing_is_left_of_exact_copies(spark):
+    """Texts of any number of lines, long and short, whatever their last line is."""
+    rng = random.Random(3)
+    texts = ["\n".join(sentence(rng, rng.choice([1, 3, 40])) for _ in range(n)) for n in range(2, 12) for _ in range(6)]
+    texts += ["ka\nlo", "mi\n\nre"]
+    rows = [(i, text) for i, text in enumerate(texts * 2)]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: text if i < len(texts) else "" for i, text in rows}
