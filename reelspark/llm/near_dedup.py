@@ -29,7 +29,7 @@ from reelspark.llm.hashing import as_bytes, mix, prefix_hashes, signed, span_has
 from reelspark.sources.snapshot import materialize
 
 SHINGLE_WORDS = 5
-#: 32 bands of 6 coordinates miss a pair of similarity 0.85 once in four million.
+#: 32 bands of 6 coordinates miss a pair of similarity 0.85 once in four million, one of 0.8 once in 17,000.
 BANDS, ROWS = 32, 6
 SKETCH_BITS = 1024
 #: Sets compared with each other in one go; larger buckets are compared block by block.
@@ -89,22 +89,23 @@ def described(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n", "node", "bands", "sketch"])
 
 
-def linked(first: pd.Series, second: pd.Series) -> pd.Series:
-    """Whether the full sets of two texts are alike enough."""
+def linked(first: pd.Series, second: pd.Series, percent: int) -> pd.Series:
+    """Whether the full sets of two texts have a similarity of at least ``percent``."""
     out, of_text, members = [], None, np.zeros(0, np.uint64)
     for a, b in zip(first, second, strict=True):
         if of_text != a:
             of_text, members = a, shingles(a)
         other = shingles(b)
         both = len(np.intersect1d(members, other, assume_unique=True))
-        out.append(100 * both >= 85 * (len(members) + len(other) - both))
+        out.append(100 * both >= percent * (len(members) + len(other) - both))
     return pd.Series(out, dtype=bool)
 
 
 class Bucket:
     """Sets of one bucket, compared by their sketches."""
 
-    def __init__(self, rows: pd.DataFrame):
+    def __init__(self, rows: pd.DataFrame, percent: int):
+        self.percent = percent
         self.nodes, self.n = rows["node"].to_numpy(), rows["n"].to_numpy(np.int64)
         self.part = pd.factorize(rows["part"])[0]
         self.bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
@@ -113,7 +114,8 @@ class Bucket:
         """Sketch difference over set sizes of row i and every row; infinite where no link is possible."""
         differ = np.bitwise_count(self.bits ^ self.bits[i]).sum(axis=1, dtype=np.int64)
         total = self.n + self.n[i]
-        return np.where((185 * differ <= 15 * total) & (self.part != self.part[i]), differ / total, np.inf)
+        possible = (100 + self.percent) * differ <= (100 - self.percent) * total
+        return np.where(possible & (self.part != self.part[i]), differ / total, np.inf)
 
     def tree(self) -> Iterator[tuple[bytes, bytes]]:
         """Edges of a spanning forest of the closest pairs."""
@@ -140,7 +142,7 @@ class Bucket:
                 yield self.nodes[i], self.nodes[j]
 
 
-def compared(batches: Iterator[pd.DataFrame], every_pair: bool) -> Iterator[pd.DataFrame]:
+def compared(batches: Iterator[pd.DataFrame], every_pair: bool, percent: int) -> Iterator[pd.DataFrame]:
     """Candidate links from rows sorted by bucket."""
     rest = None
     for batch in batches:
@@ -148,14 +150,14 @@ def compared(batches: Iterator[pd.DataFrame], every_pair: bool) -> Iterator[pd.D
         bucket = batch["bucket"].to_numpy()
         ends = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist()]
         rest = batch.iloc[ends[-1]:]
-        yield candidates([batch.iloc[a:b] for a, b in zip(ends, ends[1:], strict=False)], every_pair)
+        yield candidates([batch.iloc[a:b] for a, b in zip(ends, ends[1:], strict=False)], every_pair, percent)
     if rest is not None:
-        yield candidates([rest], every_pair)
+        yield candidates([rest], every_pair, percent)
 
 
-def candidates(buckets: list[pd.DataFrame], every_pair: bool) -> pd.DataFrame:
+def candidates(buckets: list[pd.DataFrame], every_pair: bool, percent: int) -> pd.DataFrame:
     found = {(min(pair), max(pair)) for rows in buckets if len(rows) > 1
-             for pair in (Bucket(rows).pairs() if every_pair else Bucket(rows).tree())}
+             for pair in (Bucket(rows, percent).pairs() if every_pair else Bucket(rows, percent).tree())}
     return pd.DataFrame(sorted(found), columns=["a", "b"])
 
 
@@ -177,11 +179,11 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
             .select("node", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group the documents (``doc_id``, ``text``) that are linked directly or through others.
 
     Two documents are linked if their sets of 5-word shingles have a Jaccard
-    similarity of at least 0.85.  Returns ``doc_id, of_text, n_shingles,
+    similarity of at least ``percent`` hundredths.  Returns ``doc_id, of_text, n_shingles,
     component_id, kept, first``: ``of_text`` is ``xxhash64(text)``,
     ``component_id`` the smallest id of the group, ``kept`` whether it is the
     document's own.  ``first`` marks one text per group, also where ids repeat.
@@ -191,7 +193,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows are each returned; other columns are left out.
     """
     describe = F.pandas_udf(described, "n int, node binary, bands array<long>, sketch binary")
-    are_linked = F.pandas_udf(linked, "boolean")
+
+    @F.pandas_udf("boolean")
+    def are_linked(first: pd.Series, second: pd.Series) -> pd.Series:
+        return linked(first, second, percent)
+
     rows = materialize(docs.select("doc_id", F.xxhash64("text").alias("of_text"), describe("text").alias("set"))
                        .select("doc_id", "of_text", "set.*"), "shingle-sets")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "of_text")
@@ -207,7 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             members = members.join(mixed.where("low <> high").select("bucket"), "bucket")
         return (members.join(sets.select("node", "n", "sketch"), "node")
                 .repartition("bucket").sortWithinPartitions("bucket")
-                .mapInPandas(lambda batches: compared(batches, every_pair), "a binary, b binary").distinct())
+                .mapInPandas(lambda batches: compared(batches, every_pair, percent), "a binary, b binary").distinct())
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are linked."""
@@ -241,9 +247,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                          (F.col("node").isNull() | (place == F.col("head"))).alias("first"))
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group, with all its columns; rows alike in id and text count as one."""
-    firsts = (near_duplicates(docs).where("first").select(F.col("doc_id").alias("id"), F.col("of_text").alias("hash"))
+def keep_first(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """One document of each group of ``near_duplicates``, with all its columns; rows alike in id and text count as one."""
+    firsts = (near_duplicates(docs, percent).where("first").select(F.col("doc_id").alias("id"), F.col("of_text").alias("hash"))
               .distinct())
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
                        F.xxhash64("text").alias("of_text"))

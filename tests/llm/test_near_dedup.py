@@ -5,6 +5,7 @@ import re
 
 import pandas as pd
 
+import corpus_pipeline
 from tests.llm.conftest import sentence
 from reelspark.llm import near_dedup
 from reelspark.llm.components import connected_components
@@ -18,7 +19,7 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def groups(rows):
+def groups(rows, percent=85):
     """Smallest id reachable over links, by comparing all pairs."""
     sets, label = [shingle_set(text) for _, text in rows], list(range(len(rows)))
 
@@ -30,7 +31,7 @@ def groups(rows):
     for i, a in enumerate(sets):
         for j in range(i):
             both = len(a & sets[j])
-            if a and sets[j] and 100 * both >= 85 * (len(a) + len(sets[j]) - both):
+            if a and sets[j] and 100 * both >= percent * (len(a) + len(sets[j]) - both):
                 label[top(i)] = top(j)
     least = {}
     for i, (doc_id, _) in enumerate(rows):
@@ -39,8 +40,8 @@ def groups(rows):
     return [(doc_id, len(sets[i]), least.get(top(i))) for i, (doc_id, _) in enumerate(rows)]
 
 
-def found(df):
-    return sorted([(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(df).collect()], key=str)
+def found(df, percent=85):
+    return sorted([(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(df, percent).collect()], key=str)
 
 
 def test_groups(docs, corpus, no_docs):
@@ -64,6 +65,30 @@ def test_chains_of_copies_in_large_buckets(spark, monkeypatch):
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == sorted(groups(rows), key=str)
 
 
+def test_similarity_is_a_choice(spark):
+    """Pairs of every similarity around two limits, found at each as by comparing all pairs."""
+    rng, rows = random.Random(6), []
+    for i in range(120):
+        words = sentence(rng, 200).split()
+        rows.append((2 * i, " ".join(words)))
+        start = rng.randrange(100)
+        for at in range(start, start + 10 + i % 12):
+            words[at] = sentence(rng, 1) + "x"
+        rows.append((2 * i + 1, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    strict, wide = groups(rows, 85), groups(rows, 80)
+    assert len({r[2] for r in wide}) < len({r[2] for r in strict}) < len(rows)
+    assert found(df, 85) == sorted(strict, key=str) and found(df, 80) == sorted(wide, key=str)
+
+
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = sentence(random.Random(9), 204).split()
+    # 18 of 200 shingles differ on each side: a similarity of 182 / 218.
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:80], *[f"new{i}" for i in range(14)], *words[94:]]))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_components(spark):
     rng = random.Random(4)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 460)]
