@@ -1,9 +1,10 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots, each filled with one block of equally many
-words.  Slot ``i`` belongs to the source that the i-th golden-ratio point hits on
-the line of cumulative weights, so every stretch of the schedule keeps the
-weights.  Each source's documents are shuffled and cut into blocks, which its
+The mix is a sequence of slots, each filled with one block of a source.  The
+blocks of a source have equally many words, fewer for a small source, so that it
+has enough of them to meet its target.  Slot ``i`` belongs to the source that the
+i-th golden-ratio point hits on the line of slots that the sources need, so every
+stretch of the schedule keeps the weights.  Each source's documents are shuffled and cut into blocks, which its
 slots take in order, starting again after the last.
 """
 
@@ -18,6 +19,8 @@ from reelspark.llm.ordering import running_total
 from reelspark.sources.snapshot import materialize
 
 GOLDEN = (5 ** 0.5 - 1) / 2
+#: Blocks that every source has at least, if it has as many words.
+FEWEST_BLOCKS = 500
 
 
 def word_count(text: Column) -> Column:
@@ -40,17 +43,18 @@ def targets(sizes: list[int], weights: list[float], share: float, most: float) -
     return goal
 
 
-def schedule(docs: DataFrame, goal: list[float], sizes: list[int], block: int, most: int) -> DataFrame:
-    """``source, block, times``: how often the schedule takes each block of each source."""
-    spark, edges = docs.sparkSession, np.cumsum(goal)
-    slots = round(edges[-1] / block) if len(edges) else 0
+def schedule(docs: DataFrame, goal: list[float], sizes: list[int], lengths: list[int], most: int) -> DataFrame:
+    """``number, block, times``: how often the schedule takes each block of each source, whose
+    blocks have ``lengths`` words."""
+    spark, edges = docs.sparkSession, np.cumsum([words / length for words, length in zip(goal, lengths, strict=True)])
+    slots = round(edges[-1]) if len(edges) else 0
 
     @F.pandas_udf("int")
     def source_at(slot: pd.Series) -> pd.Series:
         point = (slot.to_numpy() + 0.5) * GOLDEN % 1.0
         return pd.Series(np.searchsorted(edges, point * edges[-1], side="right")).astype("int32")
 
-    blocks = spark.createDataFrame([(i, -(-size // block)) for i, size in enumerate(sizes)], "number int, blocks long")
+    blocks = spark.createDataFrame([(i, -(-size // length)) for i, (size, length) in enumerate(zip(sizes, lengths, strict=True))], "number int, blocks long")
     rank = F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1
     return (spark.range(slots).select(F.col("id").alias("slot"), source_at("id").alias("number"))
             .withColumn("rank", rank).join(F.broadcast(blocks), "number")
@@ -64,15 +68,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
     Sources in code point order, the null source last, weigh ``weights`` in
     turn.  The mix has ``share`` times the words of the corpus and repeats no
-    document more than ``most`` times.  ``slots`` sets the block size: the words
-    of the corpus over it.  A source comes within a few blocks of its target.
+    document more than ``most`` times.  ``slots`` sets the largest block size: the
+    words of the corpus over it.  A source comes within a few of its own blocks of
+    its target, however small it is beside the others.
 
     Returns ``doc_id, size, source_size, target, taken``, the same on every run.
     Texts without words have size 0 and are never taken; an empty table gives no
     rows; repeated rows count each; other columns are left out.
 
-    The driver holds one row per source; the schedule has about ``slots`` rows
-    whatever the size of the corpus.
+    The driver holds one row per source; the schedule has about ``slots`` rows and
+    some hundred for each source, whatever the size of the corpus.
     """
     spark = docs.sparkSession
     # The order repeats for rows alike in id and text, which are interchangeable.
@@ -82,17 +87,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     totals.sort(key=lambda row: (row[0] is None, (row[0] or "").encode()))
     sizes = [row[1] for row in totals]
     goal = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most)
-    block = max(1, -(-sum(sizes) // slots))
+    longest = -(-sum(sizes) // slots)
+    lengths = [max(1, min(longest, size // FEWEST_BLOCKS)) for size in sizes]
     sources = spark.createDataFrame(
-        [(row[0], i, row[1], goal[i]) for i, row in enumerate(totals)],
-        "name string, number int, source_size long, target double")
+        [(row[0], i, row[1], goal[i], lengths[i]) for i, row in enumerate(totals)],
+        "name string, number int, source_size long, target double, length long")
     numbered = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
     streams = running_total(numbered.where("size > 0"), "number", "order", ["doc_id", "size"], "size", "start")
-    first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
-    inside = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
-              - F.greatest("start", F.col("block") * block))
+    first, last = (F.floor(word / F.col("length")) for word in (F.col("start"), F.col("start") + F.col("size") - 1))
+    inside = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("length"))
+              - F.greatest("start", F.col("block") * F.col("length")))
     taken = (streams.withColumn("block", F.explode(F.sequence(first, last)))
-             .join(schedule(docs, goal, sizes, block, most), ["number", "block"], "left")
+             .join(schedule(docs, goal, sizes, lengths, most), ["number", "block"], "left")
              .groupBy("doc_id", "size", "source_size", "target", "number", "start")
              .agg(F.sum(inside * F.coalesce("times", F.lit(0))).cast("long").alias("taken"))
              .drop("number", "start"))

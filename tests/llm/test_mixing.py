@@ -29,6 +29,20 @@ def test_sources_come_near_their_targets(docs, corpus):
     assert sum(taken.values()) == pytest.approx(1.5 * total, rel=0.01)
 
 
+def test_small_sources_keep_their_share_beside_large_ones(spark):
+    """A few slots for the whole corpus stand for a corpus of billions of words."""
+    sizes = {"a": 40_000, "b": 30, "c": 700, "d": 3_000, "e": 9}
+    rows = [(100 * k + i, "word " * (size // 3), source) for k, (source, size) in enumerate(sizes.items()) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = defaultdict(int), {}
+    for r in mix_sources(docs, slots=20).collect():
+        source = "abcde"[r.doc_id // 100]
+        taken[source] += r.taken
+        target[source] = r.target
+    assert taken == pytest.approx(target, rel=0.02, abs=3)
+    assert {r.source for r in mixed_documents(docs).collect()} == set(sizes)
+
+
 def test_documents_of_the_mix(docs, no_docs):
     mixed = mixed_documents(docs)
     assert mixed.schema == docs.schema
