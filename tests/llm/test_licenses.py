@@ -36,3 +36,27 @@ def test_phrases_and_notices(spark, docs, corpus, no_docs):
     others = scan_licenses(docs).collect()
     assert len(others) == len(corpus) and all(r.n_base == 0 for r in others)
     assert scan_licenses(no_docs).count() == 0
+
+
+def test_versions_are_told_apart(spark):
+    # Notices made up for the test, with the labels they name besides those of the phrases.
+    texts = {
+        "Licensed under the GNU General Public License version 2": "gpl-2.0",
+        "Licensed under the GNU General Public License, version 3.": "gpl-3.0",
+        "Licensed under the GNU General Public License v3": "gpl-3.0",
+        "Licensed under the GNU General Public License": "",
+        "Licensed under the GNU General Public License version 7": "",
+        "Licensed under the GNU Lesser General Public License version 3": "lgpl-3.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+        "version 2 of the License, or (at your option) any later version": "gpl-2.0",
+        "subject to the terms, licensed under the Mozilla Public License, v. 2.0": "mpl-2.0",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "",
+        "licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa-4.0",
+        "licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by-3.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: set(r.labels.split(",")) - set(r.base_labels.split(",")) for r in scan_licenses(docs).collect()}
+    assert found == {i: {label} - {""} for i, label in enumerate(texts.values())}
+    own = scan_licenses(docs, notices={"the [mozilla public] license": "own"}).collect()
+    assert [r.doc_id for r in own if "own" in r.labels] == [7]
