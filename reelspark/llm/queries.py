@@ -1,5 +1,5 @@
-"""Each corpus job applied to a folder of tables: ``documents`` (``doc_id, text, lang, source``) or
-``embeddings`` (``vec_id, embedding``)."""
+"""Each corpus job applied to a folder of tables: ``documents`` (``doc_id, text, lang, source``),
+``benchmark`` (``item_id, text``) or ``embeddings`` (``vec_id, embedding``)."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.llm import (bpe, code_search, fingerprints, language, licenses, line_dedup, mixing, near_dedup,
-                           sharding, substring_dedup)
+                           phrase_index, sharding, substring_dedup)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +73,11 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """What is left of all documents without strings of 200 bytes that occur twice."""
     return substring_dedup.remove_repeated_strings(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and of which."""
+    found = phrase_index.find_items(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").alias("n_near_items"))
