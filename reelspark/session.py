@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "reelspark.warehouse"
 
+#: Folders whose code builds rating tables.
+CODE_FOLDERS = {".", "functions", "operators", "plans", "sources", "streaming"}
+
 
 def build_session(master: str = "local[*]", app_name: str = "reelspark",
                   shuffle_partitions: int | None = None,
@@ -62,10 +65,12 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 @functools.lru_cache(maxsize=1)
 def code_digest() -> str:
-    """Digest of this package's source, so tables written by other code are never reused."""
+    """Digest of the source behind the rating tables, so those written by other code are never reused."""
     root = os.path.dirname(os.path.abspath(__file__))
     digest = hashlib.sha1()
     for folder, _, files in sorted(os.walk(root)):
+        if os.path.relpath(folder, root).split(os.sep)[0] not in CODE_FOLDERS:
+            continue
         for name in sorted(files):
             if name.endswith((".py", ".sql")):
                 with open(os.path.join(folder, name), "rb") as fh:
