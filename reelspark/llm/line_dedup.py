@@ -10,18 +10,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.llm.batches import small_parts
 from reelspark.sources.snapshot import materialize
 
 #: The least characters of a passage, with the line ends inside it.
 LEAST_CHARS = 40
 
-#: Texts whose passages a task holds at a time.
-AT_ONCE = 500
-
 
 def line_runs(lines: list[str]) -> Iterator[tuple[int, int]]:
     """``(first line, lines)`` of the shortest passage from each line on and of the shortest up to each line.
@@ -41,40 +40,45 @@ def line_runs(lines: list[str]) -> Iterator[tuple[int, int]]:
         yield 0, len(lines)
 
 
-def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each run of lines, with its hash and whether its text has no other line."""
-    for batch in batches:
-        for at in range(0, len(batch), AT_ONCE):
-            out = []
-            for key, of_text, text in batch[["key", "of_text", "text"]][at:at + AT_ONCE].itertuples(index=False):
-                lines = text.split("\n")
-                for start, n in line_runs(lines):
-                    value = xxhash.xxh64_intdigest("\n".join(lines[start:start + n]))
-                    out.append((key, of_text, start, n, value - (1 << 63), len(lines) == 1))
-            yield pd.DataFrame(out, columns=["key", "of_text", "start", "n", "run", "alone"])
-
-
-def wordings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in small_parts(batches):
+        rows, starts, counts, runs, alone = [], [], [], [], []
+        for row, text in enumerate(batch["text"].to_pylist()):
+            lines = text.split("\n")
+            for start, n in line_runs(lines):
+                rows.append(row)
+                starts.append(start)
+                counts.append(n)
+                runs.append(xxhash.xxh64_intdigest("\n".join(lines[start:start + n])) - (1 << 63))
+                alone.append(len(lines) == 1)
+        at = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_pydict({
+            "key": batch["key"].take(at), "of_text": batch["of_text"].take(at), "start": pa.array(starts, pa.int32()),
+            "n": pa.array(counts, pa.int32()), "run": pa.array(runs, pa.int64()), "alone": pa.array(alone, pa.bool_())})
+
+
+def wordings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines of the given runs of each text."""
-    for batch in batches:
-        for at in range(0, len(batch), AT_ONCE):
-            out = {}
-            for text, runs in batch[["text", "runs"]][at:at + AT_ONCE].itertuples(index=False):
-                lines = text.split("\n")
-                for run in runs:
-                    out[run["run"], "\n".join(lines[run["start"]:run["start"] + run["n"]])] = None
-            yield pd.DataFrame(list(out), columns=["run", "body"])
+    for batch in small_parts(batches):
+        out = {}
+        for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist(), strict=True):
+            lines = text.split("\n")
+            for run in runs:
+                out[run["run"], "\n".join(lines[run["start"]:run["start"] + run["n"]])] = None
+        yield pa.RecordBatch.from_pydict({"run": pa.array([run for run, _ in out], pa.int64()),
+                                          "body": pa.array([body for _, body in out], pa.string())})
 
 
 def without_lines(text: pd.Series, gone: pd.Series) -> pd.DataFrame:
-    """The text without the lines in any of the runs ``(start, n)``, and how many these were."""
+    """The text without the lines in any of the runs ``(start, n)``, and how many these were; null stays null."""
     out = []
     for body, runs in zip(text, gone, strict=True):
-        cut = set()
-        if runs is not None and len(runs):
-            cut = {i for run in runs for i in range(run["start"], run["start"] + run["n"])}
-            body = "\n".join(line for i, line in enumerate(body.split("\n")) if i not in cut)
-        out.append((body, len(cut)))
+        if body is None:
+            out.append((None, 0))
+            continue
+        cut = {i for run in runs for i in range(run["start"], run["start"] + run["n"])}
+        out.append(("\n".join(line for i, line in enumerate(body.split("\n")) if i not in cut), len(cut)))
     return pd.DataFrame(out, columns=["text", "lines"])
 
 
@@ -96,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     of_text = F.xxhash64("text")
     texts = with_null_ids(docs.where("text <> ''").select(F.col("doc_id").cast("long").alias("key"),
                                                           of_text.alias("of_text"), "text"))
-    found = materialize(texts.mapInPandas(
+    found = materialize(texts.mapInArrow(
         passages, "key long, of_text long, start int, n int, run long, alone boolean"), "line-runs")
     place = F.struct("key", "of_text", "start")
     repeated = (found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -106,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = places.groupBy("key", "of_text").agg(F.collect_set(F.struct("start", "n", "run")).alias("runs"))
     # Hashes that stand for two passages are a handful in any corpus.
     unsure = F.broadcast(texts.join(runs, ["key", "of_text"]).select("text", "runs")
-                         .mapInPandas(wordings, "run long, body string")
+                         .mapInArrow(wordings, "run long, body string")
                          .groupBy("run").agg(F.min("body").alias("low"), F.max("body").alias("high"))
                          .where("low <> high").select("run"))
     # A run that overlaps its own first place, as in a column of equal values, belongs to it.
@@ -117,8 +121,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), of_text.alias("of_text"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"))
     cut = F.pandas_udf(without_lines, "text string, lines int")
-    left = keyed.join(gone, ["key", "of_text"], "left").select("row", cut("row.text", "gone").alias("left"))
-    return left.select(*[F.col("left.text") if c == "text" else F.col(f"row.`{c}`")
+    # Only texts with something to cut are sent to Python.
+    left = keyed.join(gone, ["key", "of_text"], "left").select(
+        "row", cut(F.when(F.col("gone").isNotNull(), F.col("row.text")), "gone").alias("left"))
+    return left.select(*[F.coalesce("left.text", "row.text").alias(c) if c == "text" else F.col(f"row.`{c}`")
                          for c in docs.columns if c != "lines_removed"], F.col("left.lines").alias("lines_removed"))
 
 
