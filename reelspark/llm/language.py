@@ -1,9 +1,9 @@
 """Language identification with averaged subword embeddings and a linear softmax.
 
 Subwords are hashed n-grams of UTF-8 bytes inside words.  The model is trained
-by stochastic gradient descent on a bounded sample of labelled text, and its
-confidence is calibrated on documents it was not trained on, so that a text can
-be rejected when the best language is more likely wrong than right.
+by stochastic gradient descent on a bounded sample of labelled text.  Documents it was
+not trained on calibrate its confidence and tell how many subwords of a learned
+language may be new, so that texts in other languages are rejected.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BITS, SIZES, DIMENSIONS = 16, (2, 3, 4), 16
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 LETTER = regex.compile(r"\p{L}")
 
 #: 0 for ASCII bytes that are no letters: they end a word.
@@ -47,27 +47,37 @@ def subwords(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights`` holds, for each bucket, its embedding's contribution to every language."""
+    """``weights`` holds, for each bucket, its embedding's contribution to every language.
+
+    ``seen`` marks the buckets of the training texts; at a share of ``most_new`` others, a
+    text is as likely as not in a language that was not learned.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    seen: np.ndarray
     temperature: float = 1.0
+    most_new: float = 1.0
 
-    def logits(self, text: str) -> np.ndarray:
-        total, n = np.zeros(len(self.languages)), 0
+    def look(self, text: str) -> tuple[np.ndarray, float]:
+        """The logits of a text, and the share of its subwords that are new."""
+        total, n, new = np.zeros(len(self.languages)), 0, 0
         for start in range(0, len(text), BLOCK):
             found = subwords(text[start:start + BLOCK])
             total += self.weights[found].sum(axis=0, dtype=np.float64)
             n += len(found)
-        return total / max(n, 1)
+            new += int((~self.seen[found]).sum())
+        return total / max(n, 1), new / max(n, 1)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated confidence, and whether to reject the text."""
         if not self.languages or not text or not LETTER.search(text):
             return "und", 0.0, True
-        p = softmax(self.logits(text) / self.temperature)
+        logits, new = self.look(text)
+        p = softmax(logits / self.temperature)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] < 0.5)
+        score = float(p[best]) / (1 + (new / self.most_new) ** 4)
+        return self.languages[best], score, score < 0.5
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -75,37 +85,45 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 8, rate: float = 0.5, seed: int = 7) -> LanguageModel:
-    """Fit embeddings and classifier by gradient steps on one text at a time; every fifth text
-    only serves to calibrate the temperature."""
+def train(texts: list[list[str]], labels: list[str], epochs: int = 8, rate: float = 0.5, seed: int = 7) -> LanguageModel:
+    """Fit embeddings and classifier by gradient steps on one piece of a text at a time.
+
+    Every fifth text only serves to calibrate: the mean confidence in its pieces is to equal the
+    share that is right, and three times as many new subwords as in nearly all of them are too many.
+    """
     languages = sorted(set(labels))
+    seen = np.zeros(1 << BUCKET_BITS, bool)
     if not languages:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), seen)
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
     output = rng.normal(0, 0.1, (DIMENSIONS, len(languages)))
     wanted = np.searchsorted(languages, labels)
     examples = []
-    for text in texts:
-        ids, counts = np.unique(subwords(text), return_counts=True)
-        examples.append((ids, counts / max(counts.sum(), 1)))
-    fitted = [i for i in range(len(texts)) if i % 5 or len(texts) < 10]
+    for i, pieces in enumerate(texts):
+        if i % 5 or len(texts) < 10:
+            for piece in pieces:
+                ids, counts = np.unique(subwords(piece), return_counts=True)
+                examples.append((ids, counts / max(counts.sum(), 1), wanted[i]))
+                seen[ids] = True
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for i in rng.permutation(fitted):
-            ids, share = examples[i]
+        for i in rng.permutation(len(examples)):
+            ids, share, label = examples[i]
             mean = share @ table[ids]
             error = softmax(mean @ output)
-            error[wanted[i]] -= 1
+            error[label] -= 1
             back = output @ error
             output -= step * np.outer(mean, error)
             table[ids] -= step * len(ids) ** 0.5 * np.outer(share, back)
-    model = LanguageModel(languages, (table @ output).astype(np.float32))
-    held = [i for i in range(len(texts)) if i % 5 == 0]
-    logits, truth = np.array([model.logits(texts[i]) for i in held]), wanted[held]
-    losses = {t: -np.log(softmax(logits / t)[np.arange(len(held)), truth] + 1e-12).mean()
-              for t in np.geomspace(0.02, 5, 40)}
-    model.temperature = float(min(losses, key=losses.get))
+    table[~seen] = 0
+    model = LanguageModel(languages, (table @ output).astype(np.float32), seen)
+    held = [(*model.look(piece), wanted[i]) for i in range(0, len(texts), 5) for piece in texts[i]]
+    logits, new, truth = (np.array(column) for column in zip(*held, strict=True))
+    right = ((logits.argmax(axis=1) == truth).sum() + 1) / (len(held) + 2)
+    gaps = {t: abs(softmax(logits / t).max(axis=1).mean() - right) for t in np.geomspace(0.02, 5, 80)}
+    model.temperature = float(min(gaps, key=gaps.get))
+    model.most_new = max(0.1, 3 * float(np.quantile(new, 0.99)))
     return model
 
 
@@ -135,8 +153,8 @@ def fit(docs: DataFrame, per_language: int = 500, long_piece: int = 2000, short_
             .select("doc_id", "lang", piece(long_piece, 1).alias("long"), piece(short_piece, 2).alias("short"))
             .collect())
     rows.sort(key=lambda row: (row["doc_id"], row["long"], row["lang"]))
-    pairs = [(row[which], row["lang"]) for which in ("long", "short") for row in rows if LETTER.search(row[which])]
-    return train([text for text, _ in pairs], [lang for _, lang in pairs])
+    pieces = [[piece for piece in (row["long"], row["short"]) if LETTER.search(piece)] for row in rows]
+    return train([some for some in pieces if some], [row["lang"] for row, some in zip(rows, pieces, strict=True) if some])
 
 
 def identifier(model: LanguageModel) -> Callable[[str], Column]:
@@ -164,5 +182,9 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language is recognised, with all their columns."""
+    """The documents whose language is recognised, with all their columns.
+
+    Null and empty texts and those without letters go, repeated rows stay; without any label
+    to learn from, no document stays.
+    """
     return docs.where(~identifier(fit(docs))("text")["rejected"])

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelspark.llm.language import identify_languages, keep_identified, train
+from reelspark.llm.language import fit, identify_languages, keep_identified, train
 
 TONGUES = {"aa": ["ka", "lo", "mi", "ran"], "bb": ["sch", "un", "ger", "ei"], "cc": ["ção", "ar", "os", "mi"]}
 
@@ -29,6 +29,20 @@ def test_held_out_accuracy(spoken):
     assert keep_identified(spoken).count() > 0.99 * spoken.count()
 
 
+def test_other_languages_are_rejected(spoken):
+    """Invented languages with syllables of their own, or with the letters of those learned."""
+    model = fit(spoken)
+    rng = random.Random(5)
+    known = [model.predict(say(rng, lang, rng.randint(5, 60))) for lang in TONGUES for _ in range(200)]
+    assert sum(not rejected for *_, rejected in known) >= 0.99 * len(known)
+    assert 0.9 < sum(score for _, score, _ in known) / len(known) < 1
+    for syllables in (["θη", "σα", "ρω"], ["vzt", "pr", "kwo", "yib"], ["kol", "nam", "ril", "nor"]):
+        other = [model.predict(" ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(rng.randint(5, 60))))
+                 for _ in range(100)]
+        assert sum(rejected for *_, rejected in other) >= 90
+        assert all(rejected == (score < 0.5) for _, score, rejected in other)
+
+
 def test_labels_of_held_out_documents_are_not_used(spoken):
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     other = spoken.withColumn("lang", F.when(held, "zz").otherwise(F.col("lang")))
