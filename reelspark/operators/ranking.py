@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.operators.joins import join_by_key
+from reelspark.sources.snapshot import materialize
 
 
 def value_counts(df: DataFrame, value: str) -> DataFrame:
@@ -66,3 +67,20 @@ def top_with_ties(df: DataFrame, value: str, n: int, rank_out: str = "rank",
     return (ranked.where(F.col(side) < F.lit(n))
             .withColumn(rank_out, (F.col(side) + F.lit(1)).cast("long"))
             .drop("n_equal", "n_below", "n_above", "n_total"))
+
+
+def numbered(df: DataFrame, order: list[F.Column], out: str = "position") -> DataFrame:
+    """Write and return the rows with ``out``, their place in the given order from 0 on.
+
+    Rows are dealt to tasks by ranges of the order and numbered there; each range starts where
+    those before it end, so no task sorts or counts all rows.
+    """
+    place = F.monotonically_increasing_id()
+    rows = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place), "numbered")
+    part = F.shiftright("_place", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each task that wrote a range.
+    starts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return rows.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(
+        out, F.col("_start") + F.col("_place") - F.shiftleft(F.col("_part"), 33)).drop("_part", "_place", "_start")
