@@ -88,6 +88,15 @@ class RatingFeatureModel:
         keep = [c for c in rows.columns if c not in FEATURES] + FEATURES
         return out.select(*keep)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Features of rows that the statistics were not learned from; missing means are the global one."""
+        return self.transform(rows, fallback="row", unseen="global", dense_needs_mean=True)
+
+    def with_cell_rows(self, rows: DataFrame) -> DataFrame:
+        """Add ``cell_rows``: how many fitted rows the row's user has in its genres (null: none)."""
+        return join_by_key(rows, self.cell_stats.select("genres", "user_id", "cell_rows"), ["genres", "user_id"],
+                           weight="cell_rows", table_rows=self.sizes.get("cell"))
+
 
 class RatingFeatures:
     """Learns the statistics behind the five rating features from a labelled table.

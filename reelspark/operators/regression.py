@@ -158,3 +158,13 @@ def fit_linear(df: DataFrame, label: str, features: Sequence[str],
     fit = solve_moments(row, label, features)
     fit.feature_means = {}
     return fit, row
+
+
+def fit_by_group(df: DataFrame, label: str, features: Sequence[str], group: str) -> dict[str | None, LinearFit]:
+    """One fit for each value of ``group``, and one for all rows under None, from a single pass.
+
+    ``group`` must be a short list of non-null names: one row of moments for each comes to the driver.
+    """
+    complete = complete_rows(label, features)
+    rows = df.rollup(group).agg(*moment_columns(label, features, complete)).collect()
+    return {row[group]: solve_moments(row.asDict(), label, features) for row in rows}

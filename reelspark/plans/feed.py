@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans import inputs
+from reelspark.plans.predictions import rating_model
 from reelspark.session import table_path
-from reelspark.sources.snapshot import is_folder
+from reelspark.sources.snapshot import input_fingerprint, is_folder
 from reelspark.sources.tables import table_location
 from reelspark.streaming import feed as S
+from reelspark.streaming.predictions import FeedPredictions, daily_errors
 
 #: Batches after which the tables of the feed are compacted; results do not depend on it.
 COMPACT_AFTER = 32
@@ -27,9 +29,19 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_feed_stream(spark, data_dir, "rating_feed.parquet")
 
 
+def _home(spark: SparkSession, data_dir: str, name: str, *others: str) -> str:
+    """Where a job on the feed keeps its tables and progress.
+
+    New files may be added to a folder at any time.  A feed of one file starts afresh when the file changes.
+    """
+    location = table_location(data_dir, "rating_feed")
+    home = table_path(spark, name, location, *others)
+    return home if is_folder(spark, location) else f"{home}-{input_fingerprint(spark, [location])}"
+
+
 def feed_ingest(spark: SparkSession, data_dir: str) -> S.FeedIngest:
     """Run the feed job, or resume it where it stopped; returns its tables."""
-    home = table_path(spark, "feed", table_location(data_dir, "rating_feed"), table_location(data_dir, "movies"))
+    home = _home(spark, data_dir, "feed", table_location(data_dir, "movies"))
     job = S.FeedIngest(spark, f"{home}/tables", inputs.movies(spark, data_dir))
     job.run(_feed_stream(spark, data_dir), f"{home}/checkpoint")
     if job.batches_since_compaction() >= COMPACT_AFTER:
@@ -84,3 +96,24 @@ def feed_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_merge_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings table with valid feed events upserted, latest per user and movie."""
     return S.merge_events(inputs.ratings(spark, data_dir), feed_ingest(spark, data_dir).table("events"))
+
+
+def feed_predictions(spark: SparkSession, data_dir: str) -> FeedPredictions:
+    """Run or resume the prediction job.  Other ratings or movies give another model, which starts afresh."""
+    model, fit = rating_model(spark, data_dir)
+    learned = input_fingerprint(spark, [table_location(data_dir, name) for name in ("ratings", "movies")])
+    home = f"{_home(spark, data_dir, 'feed_predictions')}-{learned}"
+    job = FeedPredictions(spark, f"{home}/tables", inputs.movies(spark, data_dir), model, fit)
+    job.run(_feed_stream(spark, data_dir), f"{home}/checkpoint")
+    return job
+
+
+def feed_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event once, with the rating that the saved model predicts for it."""
+    return feed_predictions(spark, data_dir).read("predictions").select(
+        "event_id", "user_id", "movie_id", "event_time", "rating", "estimate")
+
+
+def feed_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day: predicted events that have a rating, and the root mean squared error."""
+    return daily_errors(feed_predictions(spark, data_dir).read("errors"))

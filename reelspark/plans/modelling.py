@@ -66,8 +66,7 @@ def features_from_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     model = RatingFeatures(with_global_mean=True).fit(reference)
     feed = inputs.table(spark, data_dir, "rating_feed").join(
         inputs.movies(spark, data_dir).select("movie_id", "title", "genres"), "movie_id", "left")
-    out = model.transform(feed, fallback="row", unseen="global", dense_needs_mean=True)
-    return out.select("event_id", "arrival_time", *FEATURES)
+    return model.unseen(feed).select("event_id", "arrival_time", *FEATURES)
 
 
 def baseline_rmse_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:

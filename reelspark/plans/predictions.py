@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelspark.functions.columns import clamp, rmse
 from reelspark.operators.features import FEATURES, RatingFeatureModel, RatingFeatures
 from reelspark.operators.recommend import top_unseen
-from reelspark.operators.regression import LinearFit
+from reelspark.operators.regression import LinearFit, complete_rows, fit_by_group
 from reelspark.plans import inputs
 from reelspark.plans.modelling import labelled, regression
 from reelspark.sources.snapshot import load_or_build
 from reelspark.sources.tables import table_location
+from reelspark.streaming.feed import earliest_delivery
 
 STATISTICS = ["movie_stats", "user_stats", "genre_stats", "cell_stats"]
 
@@ -45,3 +47,34 @@ def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = [table_location(data_dir, name) for name in ("ratings", "movies")]
     tables, _ = load_or_build(spark, "recommendations", paths, build, ["recommendations"])
     return tables["recommendations"]
+
+
+def segmented_regression_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether separate regressions for users with few and with many ratings in a genre predict the
+    feed's ratings better than one for all.
+
+    A row is ``dense`` if its user has enough ratings in its genres for a mean of their own, else
+    ``sparse``; ``all`` has both.  All three fits come from one pass over the ratings.
+    """
+    model, _ = rating_model(spark, data_dir)
+    segment = F.when(F.col("cell_rows") >= model.min_cell_rows, "dense").otherwise("sparse").alias("segment")
+    fits = fit_by_group(model.with_cell_rows(labelled(spark, data_dir)).select("rating", *FEATURES, segment),
+                        "rating", FEATURES, "segment")
+    common = fits[None]
+    events = earliest_delivery(inputs.table(spark, data_dir, "rating_feed")).join(
+        inputs.movies(spark, data_dir), "movie_id", "left")
+    own = clamp(common.prediction())
+    for name, fit in fits.items():
+        if name is not None and fit.n_rows:
+            own = F.when(F.col("segment") == name, clamp(fit.prediction())).otherwise(own)
+    new = model.with_cell_rows(model.unseen(events)).select("rating", *FEATURES, segment).where(
+        complete_rows("rating", FEATURES))
+    scores = {row["segment"]: row for row in new.rollup("segment").agg(
+        F.count("*").alias("n"), rmse("rating", clamp(common.prediction())).alias("common"),
+        rmse("rating", own).alias("segmented")).collect()}
+    rows = []
+    for name, key in (("sparse", "sparse"), ("dense", "dense"), ("all", None)):
+        n, with_common, with_own = scores[key][1:] if key in scores else (0, None, None)
+        rows.append((name, fits[key].n_rows if key in fits else 0, n, with_common, with_own))
+    return spark.createDataFrame(rows, "segment string, n_train long, n_scored long, rmse_common double, "
+                                       "rmse_segmented double")

@@ -54,6 +54,16 @@ def earliest_delivery(events: DataFrame) -> DataFrame:
     return events.groupBy("event_id").agg(first.alias("_e")).select("_e.*")
 
 
+def new_deliveries(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The earliest delivery of each event in a batch that is not among the stored ones."""
+    first = earliest_delivery(batch)
+    low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
+    if stored is None or low is None:
+        return first
+    # Event ids grow with time and files are sorted by them, so few row groups are read.
+    return first.join(stored.where(F.col("event_id").between(low, high)).select("event_id"), "event_id", "left_anti")
+
+
 def quarantine_reason(movie_known: str = "_known") -> F.Column:
     """First failing check: null rating, rating off the half-star scale, unknown movie."""
     r = F.col("rating")
@@ -95,15 +105,9 @@ class FeedIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        n, low, high = batch.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
         # Adaptive execution does not size shuffles inside a micro-batch.
-        files = max(1, math.ceil(n / ROWS_PER_FILE))
-        first = earliest_delivery(batch)
-        stored = self.tables["events"].read(before=batch_id)
-        if stored is not None and n:
-            # Event ids grow with time and files are sorted by them, so few row groups are read.
-            first = first.join(stored.where(F.col("event_id").between(low, high)).select("event_id"),
-                               "event_id", "left_anti")
+        files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
+        first = new_deliveries(batch, self.tables["events"].read(before=batch_id))
         first = first.persist()
 
         def write(name: str, rows: DataFrame) -> None:

@@ -9,7 +9,9 @@ from reelspark.operators import recommend
 from reelspark.operators.features import RatingFeatures
 from reelspark.operators.ranking import numbered
 from reelspark.operators.regression import LinearFit
-from reelspark.plans import inputs, modelling, predictions
+from reelspark.plans import feed, inputs, modelling, predictions
+from reelspark.sources.tables import FEED_SCHEMA
+from reelspark.streaming.predictions import FeedPredictions, daily_errors
 from tests.support import data_dir
 
 
@@ -95,6 +97,96 @@ def predictions_written(df, name):
     return materialize(df, name)
 
 
+def feed_events(path, spark):
+    """The first delivery of each event with its features, in pandas."""
+    tables = [inputs.table(spark, path, t).toPandas() for t in ("ratings", "movies", "rating_feed")]
+    ratings, movies, feed = tables
+    events = feed.sort_values("arrival_time").drop_duplicates("event_id")
+    return ratings, movies, events
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_segmented_regression_equals_separate_fits(spark, folder):
+    path = data_dir(folder)
+    train = modelling.labelled(spark, path).toPandas()
+    features = [f for f in train.columns if f.endswith(("mean_rating", "genre_mean")) or f == "year"]
+    ratings, movies, events = feed_events(path, spark)
+    sizes = joined(ratings, movies).groupby(["user_id", "genres"]).size()
+
+    def dense(rows):
+        keys = pd.MultiIndex.from_arrays([rows["user_id"], rows["genres"].where(rows["genres"].notna(), "<null>")])
+        return sizes.reindex(keys).fillna(0).to_numpy() >= 4
+
+    train = train.dropna(subset=features)
+    new = predict_pairs(ratings, movies, events, {"intercept": 0.0}).dropna(subset=[*features, "rating"])
+    train["dense"], new["dense"] = dense(train), dense(new)
+
+    def estimates(rows, of):
+        x = np.column_stack([np.ones(len(rows)), rows[features].astype(float)])
+        beta = np.linalg.lstsq(x, rows["rating"], rcond=None)[0]
+        return np.clip(np.column_stack([np.ones(len(of)), of[features].astype(float)]) @ beta, 0.5, 5)
+
+    new["common"] = estimates(train, new)
+    new["own"] = np.where(new["dense"], estimates(train[train["dense"]], new), estimates(train[~train["dense"]], new))
+    got = {r.segment: r for r in predictions.segmented_regression_run(spark, path).collect()}
+    for name, of_train, of_new in (("dense", train["dense"], new["dense"]), ("sparse", ~train["dense"], ~new["dense"]),
+                                   ("all", train["dense"] | True, new["dense"] | True)):
+        row, some = got[name], new[of_new]
+        assert (row.n_train, row.n_scored) == (of_train.sum(), len(some))
+        for value, column in ((row.rmse_common, "common"), (row.rmse_segmented, "own")):
+            assert value == pytest.approx(((some["rating"] - some[column]) ** 2).mean() ** 0.5, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feed_predictions_equal_scoring_each_event(spark, folder):
+    path = data_dir(folder)
+    fit = modelling.regression(modelling.labelled(spark, path))
+    ratings, movies, events = feed_events(path, spark)
+    expected = predict_pairs(ratings, movies, events, {"intercept": fit.intercept} | fit.coefficients).set_index("event_id")
+    got = feed.feed_rating_predictions(spark, path).toPandas().set_index("event_id")
+    assert sorted(got.index) == sorted(expected.index)
+    expected = expected.loc[got.index]
+    assert np.allclose(got["estimate"], expected["prediction"].clip(0.5, 5), atol=1e-6, equal_nan=True)
+    assert np.allclose(got["rating"], expected["rating"], equal_nan=True)
+    off = (got["rating"] - got["estimate"]).dropna()
+    by_day = (off ** 2).groupby(got["event_time"].dt.date).agg(["size", "mean"])
+    errors = {r.day: (r.n_rated, r.rmse) for r in feed.feed_prediction_errors(spark, path).collect()}
+    assert errors == {day: (n, pytest.approx(mean ** 0.5)) for day, n, mean in by_day.itertuples()}
+
+
+def test_feed_predictions_do_not_depend_on_batches_or_feed_ratings(spark, tmp_path):
+    path = data_dir("odd")
+    model, fit = predictions.rating_model(spark, path)
+    events = inputs.table(spark, path, "rating_feed").orderBy("arrival_time", "event_id").toPandas()
+
+    def run(name, cuts, rows):
+        job = FeedPredictions(spark, str(tmp_path / name), inputs.movies(spark, path), model, fit)
+        for i, part in enumerate(np.array_split(np.arange(len(rows)), cuts)):
+            batch = spark.createDataFrame(rows.iloc[part], FEED_SCHEMA).withColumn(
+                "rating", F.when(~F.isnan("rating"), F.col("rating")))
+            job.process(batch, i)
+            if i == 1:  # as after a failure
+                job.process(batch, i)
+        keep = ["event_id", "event_time", "estimate"]
+        return sorted(map(str, job.read("predictions").select(keep).collect())), sorted(
+            (r.day, r.n_rated, round(r.rmse, 9)) for r in daily_errors(job.read("errors")).collect())
+
+    whole, cut = run("whole", 1, events), run("cut", 4, events)
+    assert whole == cut and len(whole[0]) == events["event_id"].nunique()
+    assert run("other", 2, events.assign(rating=1.0))[0] == whole[0]
+
+
+def test_a_rewritten_feed_starts_afresh(spark, tmp_path):
+    odd = data_dir("odd")
+    for name in ("movies", "ratings", "rating_feed"):
+        inputs.table(spark, odd, name).limit(400).toPandas().to_parquet(
+            tmp_path / f"{name}.parquet", coerce_timestamps="us")
+    before = feed.feed_dedup_append(spark, str(tmp_path)).count()
+    inputs.table(spark, odd, "rating_feed").limit(50).toPandas().to_parquet(
+        tmp_path / "rating_feed.parquet", coerce_timestamps="us")
+    assert feed.feed_dedup_append(spark, str(tmp_path)).count() < before
+
+
 def test_numbering_follows_the_order(spark):
     rows = spark.range(0, 5_000, 1, 16).select((F.col("id") * 7919 % 5_000).alias("v"))
     got = numbered(rows, [F.desc("v")]).collect()
