@@ -168,6 +168,40 @@ class RatingFeatures:
                                   self.min_cell_rows, global_mean, sizes)
 
 
+def leave_one_out_features(rows: DataFrame, min_cell_rows: int = 4) -> DataFrame:
+    """The five features of every row from all rows but itself, so that no label leaks into its own features.
+
+    ``rows`` has ``user_id, movie_id, rating, title, genres`` with a rating in each.  Sums and counts
+    of each group are kept, and a row takes itself out of them.  A mean without other rows is
+    that of all other rows.  The user-by-genre mean needs ``min_cell_rows`` other rows, else it is
+    the mean of the row's user and movie means.
+    """
+    def totals(source: DataFrame, name: str, keys: list[str], n: F.Column, total: F.Column) -> DataFrame:
+        return source.groupBy(*keys).agg(n.alias(f"{name}_rows"), total.alias(f"{name}_sum"))
+
+    n, total = F.count("*"), F.sum("rating")
+    movies = materialize(totals(rows, "movie", ["movie_id"], n, total), "movie_totals")
+    cells = materialize(totals(rows, "cell", ["genres", "user_id"], n, total), "cell_totals")
+    n, total = F.sum("cell_rows"), F.sum("cell_sum")
+    genres = materialize(totals(cells, "genre", ["genres"], n, total), "genre_totals")
+    # A user has at most one cell for each genres string, so this key cannot be hot.
+    cells = join_by_key(cells, totals(cells, "user", ["user_id"], n, total), ["user_id"])
+    out = join_by_key(rows, movies, ["movie_id"], weight="movie_rows", table_rows=movies.count())
+    out = join_by_key(out, genres, ["genres"], weight="genre_rows", table_rows=genres.count())
+    out = join_by_key(out, cells, ["genres", "user_id"], weight="cell_rows")
+    all_rows, all_sum = movies.agg(F.sum("movie_rows"), F.sum("movie_sum")).first()
+
+    def others(count: F.Column, total: F.Column, least: int = 1) -> F.Column:
+        return F.when(count > least, (total - F.col("rating")) / (count - 1))
+
+    rest = others(F.lit(all_rows), F.lit(all_sum))
+    means = {f"{name}_mean_rating": F.coalesce(others(F.col(f"{name}_rows"), F.col(f"{name}_sum")), rest)
+             for name in ("movie", "user", "genre")}
+    return out.withColumns(means | {"year": release_year("title")}).withColumn("user_genre_mean", F.coalesce(
+        others(F.col("cell_rows"), F.col("cell_sum"), min_cell_rows),
+        (F.col("user_mean_rating") + F.col("movie_mean_rating")) / F.lit(2.0))).select("user_id", "movie_id", "rating", *FEATURES)
+
+
 def in_sample_features(joined: DataFrame, fallback: str = "first",
                        min_cell_rows: int = 4) -> DataFrame:
     """Features of every joined row from that same table's labels."""
