@@ -95,6 +95,12 @@ class FeedIngest:
         return held.where(~unknown).unionByName(
             held.where(unknown).join(self.movies, "movie_id", "left_anti"))
 
+    def valid(self) -> DataFrame:
+        """All events that are not quarantined: those that passed, and those whose movie has come since."""
+        released = self.table("quarantine").where("reason = 'unknown_movie'").join(self.movies, "movie_id", "left_semi")
+        return self.table("valid").select(*FEED_COLUMNS).unionByName(
+            self.table("events").join(released.select("event_id"), "event_id", "left_semi").select(*FEED_COLUMNS))
+
     def batches_since_compaction(self) -> int:
         return len(self.tables["events"].batches())
 

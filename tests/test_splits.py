@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelspark.operators.split import (HASH_COLUMNS, cut_points, stratified_holdout, stratum_of)
+from reelspark.operators.evaluation import blend_search
 from reelspark.plans import splits
 from reelspark.sources import snapshot
 from tests.support import data_dir
@@ -108,8 +109,11 @@ def test_holdout_leaderboard_laws(spark):
     inner = splits.inner_split(spark, folder)
     test_rows = inner.where(F.col("held").cast("boolean") & F.col("rating").isNotNull()).count()
     assert board["just_the_average"].n_scored == test_rows
-    # Weight 1.0 is in the grid and the blend is tuned on the test rows themselves.
-    assert board["movie_user_blend"].rmse <= board["movie_mean"].rmse + 1e-12
+    # The blend takes the weight that is best on the training rows.
+    train, test = splits._train_test(spark, folder)
+    weight = blend_search(train).where("is_best").first().beta
+    scored = blend_search(test, weights=[weight]).first()
+    assert abs(board["movie_user_blend"].rmse - scored.rmse) < 1e-12
     assert board["linear_regression_limited"].rmse <= board["linear_regression"].rmse + 1e-12
     assert board["additive_model"].rmse == board["linear_regression"].rmse
     run = splits.model_leaderboard_run(spark, folder).collect()

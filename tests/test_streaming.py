@@ -92,11 +92,15 @@ def test_merge_is_exact_across_batches_and_compaction(spark, tmp_path):
 def test_catalogue_changes_reach_titles_and_quarantine(spark, tmp_path):
     none = spark.createDataFrame([], "movie_id long, title string, genres string")
     movies = spark.createDataFrame([(1, "One", None)], none.schema)
-    S.FeedIngest(spark, str(tmp_path), none).process(spark.createDataFrame([event(1, 4.0, 1)], FEED_SCHEMA), 0)
-    assert [r.reason for r in S.FeedIngest(spark, str(tmp_path), none).quarantined().collect()] == ["unknown_movie"]
+    events = [event(1, 4.0, 1), event(2, 3.0, 1, movie=2), event(3, None, 1)]
+    S.FeedIngest(spark, str(tmp_path), none).process(spark.createDataFrame(events, FEED_SCHEMA), 0)
+    job = S.FeedIngest(spark, str(tmp_path), none)
+    assert sorted(r.reason for r in job.quarantined().collect()) == ["null_rating", "unknown_movie", "unknown_movie"]
+    assert job.valid().count() == 0
     job = S.FeedIngest(spark, str(tmp_path), movies)
-    assert job.quarantined().count() == 0
-    assert [r.title for r in S.top_titles(job.table("movie_partials"), movies).collect()] == ["One"]
+    assert sorted(r.event_id for r in job.quarantined().collect()) == [2, 3]
+    assert [(r.event_id, r.rating) for r in job.valid().collect()] == [(1, 4.0)]
+    assert [r.title for r in S.top_titles(job.table("movie_partials"), movies).collect() if r.title] == ["One"]
 
 
 def test_top_with_ties_keeps_boundary(spark):
