@@ -15,9 +15,9 @@ def rating_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title text: count of rows with a real user, mean rating and popularity rank."""
+    """Per title text, most rated first: count of rows with a real user, mean rating and popularity rank."""
     return P.title_profile(inputs.joined(spark, data_dir)).select(
-        "title", "total_ratings", "mean_rating", "popularity_rank")
+        "title", "total_ratings", "mean_rating", "popularity_rank").orderBy("popularity_rank", "title")
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +26,15 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: count of rows with a real user, mean and tie-averaged activity rank."""
+    """Per user, most active first: count of rows with a real user, mean and tie-averaged activity rank."""
     return P.user_profile(inputs.ratings(spark, data_dir)).select(
-        "user_id", "total_ratings", "mean_rating", "activity_rank")
+        "user_id", "total_ratings", "mean_rating", "activity_rank").orderBy(F.desc("activity_rank"), "user_id")
 
 
 def genre_combo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per whole genres string: mean, sd, count of rows with a real user and rank of the mean."""
+    """Per whole genres string, best mean first: mean, sd, count of rows with a real user and rank of the mean."""
     return P.genre_profile(inputs.joined(spark, data_dir)).select(
-        "genres", "mean_rating", "sd_rating", "total_ratings", "mean_rank")
+        "genres", "mean_rating", "sd_rating", "total_ratings", "mean_rank").orderBy(F.desc("mean_rating"), "genres")
 
 
 def release_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:

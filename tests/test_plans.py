@@ -29,3 +29,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "EqualTo(genres,Horror)" in text
     overview = profiles.rating_overview(spark, data_dir("sf0.001"))
     assert "rated_at" not in overview._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("plan, by", [(profiles.title_profile, "total_ratings"), (profiles.user_profile, "total_ratings"),
+                                      (profiles.genre_combo_profile, "mean_rating")], ids=lambda p: getattr(p, "__name__", p))
+def test_profiles_come_highest_first(spark, plan, by):
+    values = [r[by] for r in plan(spark, data_dir("odd")).collect()]
+    known = [v for v in values if v is not None]
+    assert len(known) > 5 and values == sorted(known, reverse=True) + [None] * (len(values) - len(known))
