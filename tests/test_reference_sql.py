@@ -7,7 +7,7 @@ import pytest
 from reelspark.plans import reference_sql, reference_sql_names
 from tests.support import compare_with_sql, data_dir
 
-PLAN_MODULES = ["profiles", "modelling", "splits", "ingest", "latent", "feed", "predictions", "clean"]
+PLAN_MODULES = ["profiles", "modelling", "splits", "ingest", "latent", "feed", "predictions", "clean", "history"]
 
 
 def find_plan(name):
