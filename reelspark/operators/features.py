@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.columns import release_year
@@ -42,7 +42,7 @@ class RatingFeatureModel:
     cell_stats: DataFrame    # genres, user_id, cell_rows, cell_mean, first_fallback,
     #                          user_mean_rating, genre_mean_rating
     min_cell_rows: int
-    global_mean: float | None
+    global_mean: float | Column | None
     sizes: dict[str, int] = field(default_factory=dict)  # row counts of materialized tables
 
     def transform(self, rows: DataFrame, fallback: str = "first", unseen: str = "null",
@@ -168,13 +168,16 @@ class RatingFeatures:
                                   self.min_cell_rows, global_mean, sizes)
 
 
-def leave_one_out_features(rows: DataFrame, min_cell_rows: int = 4) -> DataFrame:
+def leave_one_out_features(rows: DataFrame, min_cell_rows: int = 4, whole: tuple[str, str] | None = None) -> DataFrame:
     """The five features of every row from all rows but itself, so that no label leaks into its own features.
 
     ``rows`` has ``user_id, movie_id, rating, title, genres`` with a rating in each.  Sums and counts
     of each group are kept, and a row takes itself out of them.  A mean without other rows is
     that of all other rows.  The user-by-genre mean needs ``min_cell_rows`` other rows, else it is
     the mean of the row's user and movie means.
+
+    If ``rows`` holds several tables, kept apart by their keys, ``whole`` names the columns with the number
+    and the sum of all ratings in the row's table.
     """
     def totals(source: DataFrame, name: str, keys: list[str], n: F.Column, total: F.Column) -> DataFrame:
         return source.groupBy(*keys).agg(n.alias(f"{name}_rows"), total.alias(f"{name}_sum"))
@@ -189,12 +192,15 @@ def leave_one_out_features(rows: DataFrame, min_cell_rows: int = 4) -> DataFrame
     out = join_by_key(rows, movies, ["movie_id"], weight="movie_rows", table_rows=movies.count())
     out = join_by_key(out, genres, ["genres"], weight="genre_rows", table_rows=genres.count())
     out = join_by_key(out, cells, ["genres", "user_id"], weight="cell_rows")
-    all_rows, all_sum = movies.agg(F.sum("movie_rows"), F.sum("movie_sum")).first()
+    if whole:
+        all_rows, all_sum = map(F.col, whole)
+    else:
+        all_rows, all_sum = map(F.lit, movies.agg(F.sum("movie_rows"), F.sum("movie_sum")).first())
 
     def others(count: F.Column, total: F.Column, least: int = 1) -> F.Column:
         return F.when(count > least, (total - F.col("rating")) / (count - 1))
 
-    rest = others(F.lit(all_rows), F.lit(all_sum))
+    rest = others(all_rows, all_sum)
     means = {f"{name}_mean_rating": F.coalesce(others(F.col(f"{name}_rows"), F.col(f"{name}_sum")), rest)
              for name in ("movie", "user", "genre")}
     return out.withColumns(means | {"year": release_year("title")}).withColumn("user_genre_mean", F.coalesce(
