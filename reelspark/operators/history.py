@@ -50,4 +50,4 @@ def error_by_experience(ratings: DataFrame) -> DataFrame:
                    for p in ("movie", "user"))
     predictions = {"average": average, "movie": movie, "user": user, "both": (user + movie) / 2}
     return rows.where("all_n > 0").groupBy(F.col("user_n").alias("n_before")).agg(
-        F.count("*").alias("n_ratings"), *[rmse("rating", p).alias(f"rmse_{name}") for name, p in predictions.items()])
+        F.count("*").alias("n_ratings"), *[rmse("rating", p).alias(f"rmse_{name}") for name, p in predictions.items()]).orderBy("n_before")
