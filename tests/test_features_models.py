@@ -151,3 +151,11 @@ def test_exact_quantiles_against_numpy(spark, buckets, final_rows):
         want = np.quantile(values[groups == g], [0.25, 0.5, 0.75])
         assert np.allclose([got[g].q0, got[g].q1, got[g].q2], want, rtol=1e-12)
     assert got[9].n == 1 and got[9].q1 == 1.0
+
+
+def test_rows_are_shuffled_once_for_all_features(spark):
+    rows = spark.range(12_000).selectExpr("id AS user_id", "id % 5 AS movie_id", "3.0D AS rating", "id AS rated_at",
+                                          "'A (1999)' AS title", "'Drama' AS genres")
+    plan = in_sample_features(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert "SortMergeJoin" not in plan
