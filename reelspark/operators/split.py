@@ -8,7 +8,7 @@ values, so the choice does not depend on partitioning or row order.
 
 A window over a stratum would send a quarter of the table to one task.
 Instead rows are counted per (stratum, hash bucket) -- a table bounded by
-strata x 2^20 -- the bucket where each stratum's running count crosses its
+strata x 2^14 -- the bucket where each stratum's running count crosses its
 quota is found on that small table, whole buckets below it are held, and
 only rows of the boundary bucket are ranked.  Identical repeated rows have
 the same hash; any choice among them gives the same multiset.
@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.operators.joins import join_by_key
+from reelspark.sources.snapshot import materialize
 
-BUCKET_BITS = 20
+BUCKET_BITS = 14
 HASH_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
@@ -110,14 +111,15 @@ def stratified_holdout(df: DataFrame, fraction: float = 0.1, seed: int = 2,
 def cold_start_repair(df: DataFrame, held: str = "held", part: str = "part") -> DataFrame:
     """Label held rows 'validation' only when their user and movie both occur in a
     non-held row; every other row is 'development'."""
-    not_held = F.coalesce(~F.col(held), F.lit(True))
-    users = df.groupBy("user_id").agg(F.count_if(not_held).alias("_user_kept"),
-                                      F.count("*").alias("_user_rows"))
-    movies = df.groupBy("movie_id").agg(F.count_if(not_held).alias("_movie_kept"),
-                                        F.count("*").alias("_movie_rows"))
-    out = join_by_key(df, users, ["user_id"], weight="_user_rows")
-    out = join_by_key(out, movies, ["movie_id"], weight="_movie_rows")
-    ok = F.col(held) & (F.col("_user_kept") > 0) & (F.col("_movie_kept") > 0)
-    return out.withColumn(part, F.when(F.coalesce(ok, F.lit(False)), F.lit("validation"))
-                          .otherwise(F.lit("development"))).drop(
-        held, "_user_kept", "_movie_kept", "_user_rows", "_movie_rows")
+    candidate = F.coalesce(F.col(held), F.lit(False))
+
+    def only_held(key: str) -> DataFrame:
+        return df.groupBy(key).agg(F.min(candidate).alias("_lost")).where("_lost").withColumnRenamed("_lost", f"_lost_{key}")
+
+    movies = materialize(only_held("movie_id"), "movies_only_held")
+    # Other rows stay where they are, so only the candidates meet the users and movies that would be lost.
+    moved = join_by_key(df.where(candidate), movies, ["movie_id"], table_rows=movies.count())
+    moved = join_by_key(moved, only_held("user_id"), ["user_id"])
+    lost = F.coalesce("_lost_user_id", "_lost_movie_id", F.lit(False))
+    return df.where(~candidate).withColumn(part, F.lit("development")).unionByName(moved.withColumn(
+        part, F.when(lost, "development").otherwise("validation")).drop("_lost_user_id", "_lost_movie_id")).drop(held)

@@ -120,3 +120,14 @@ def test_holdout_leaderboard_laws(spark):
     stages = {(r.stage, r.method) for r in run}
     assert ("validation", "linear_regression_limited") in stages
     assert ("validation_leak_free", "linear_regression_limited") in stages
+
+
+def test_repair_joins_only_the_candidates(spark):
+    from reelspark.operators.split import cold_start_repair
+    rows = [(1, 1, True), (1, 2, False), (2, 2, True), (3, 3, True), (3, 2, False), (4, 1, False)]
+    out = cold_start_repair(spark.createDataFrame(rows, "user_id long, movie_id long, held boolean"))
+    assert {(r.user_id, r.movie_id): r.part for r in out.collect()} == {
+        (1, 1): "validation", (1, 2): "development", (2, 2): "development", (3, 3): "development",
+        (3, 2): "development", (4, 1): "development"}
+    kept = out.where("part = 'development' AND user_id = 4")._jdf.queryExecution().optimizedPlan().toString()
+    assert kept.count("Join") == 2
