@@ -31,7 +31,7 @@ def _sources(data_dir: str) -> list[str]:
 
 def build_outer_split(joined: DataFrame, seed: int = 1, fraction: float = 0.1) -> DataFrame:
     """Joined rows labelled 'development' or 'validation' by the repaired hold-out."""
-    # The repair reads the flags three times (users, movies, rows): write them once.
+    # The repair reads the flags several times (users, movies, rows): write them once.
     flagged = materialize(stratified_holdout(joined.select(*SPLIT_COLUMNS), fraction, seed),
                           "holdout_flags")
     return cold_start_repair(flagged)
@@ -68,9 +68,8 @@ def validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def inner_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featured development rows (in-sample features) with ``held`` for the test set."""
     def build():
-        featured = materialize(in_sample_features(development(spark, data_dir), "first"),
-                               "featured_development")
-        return {"inner": stratified_holdout(featured, 0.1, seed=2)}
+        # The flags depend on the ratings alone, so the features are made, and written, once.
+        return {"inner": in_sample_features(stratified_holdout(development(spark, data_dir), 0.1, seed=2), "first")}
     tables, _ = load_or_build(spark, "inner_split", _sources(data_dir), build, ["inner"],
                               partition_by={"inner": "held"})
     return tables["inner"]
