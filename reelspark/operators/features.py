@@ -45,7 +45,7 @@ class RatingFeatureModel:
     sizes: dict[str, int] = field(default_factory=dict)  # row counts of materialized tables
 
     def transform(self, rows: DataFrame, fallback: str = "first", unseen: str = "null",
-                  dense_needs_mean: bool = False) -> DataFrame:
+                  dense_needs_mean: bool = False, counts: bool = False) -> DataFrame:
         """Attach the five features to ``rows`` (which carry ``user_id, movie_id, title, genres``).
 
         ``fallback``: for a cell with fewer than ``min_cell_rows`` rows, 'first' uses
@@ -53,7 +53,7 @@ class RatingFeatureModel:
         the fitted table, 'row' uses the row's own two means.  ``unseen='global'``
         replaces a missing movie, user or genre mean by the fitted global mean.
         ``dense_needs_mean`` also sends dense cells without any non-null rating to the
-        fallback.
+        fallback.  ``counts`` adds ``cell_rows``: how many fitted rows the row's user has in its genres (null: none).
         """
         if fallback not in ("first", "row"):
             raise ValueError("fallback must be 'first' or 'row'")
@@ -85,16 +85,11 @@ class RatingFeatureModel:
         value = F.when(F.coalesce(dense, F.lit(False)), F.col("cell_mean")).otherwise(sparse_value)
         out = out.withColumn("user_genre_mean", value)
         keep = [c for c in rows.columns if c not in FEATURES] + FEATURES
-        return out.select(*keep)
+        return out.select(*keep, *(["cell_rows"] if counts else []))
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
+    def unseen(self, rows: DataFrame, counts: bool = False) -> DataFrame:
         """Features of rows that the statistics were not learned from; missing means are the global one."""
-        return self.transform(rows, fallback="row", unseen="global", dense_needs_mean=True)
-
-    def with_cell_rows(self, rows: DataFrame) -> DataFrame:
-        """Add ``cell_rows``: how many fitted rows the row's user has in its genres (null: none)."""
-        return join_by_key(rows, self.cell_stats.select("genres", "user_id", "cell_rows"), ["genres", "user_id"],
-                           weight="cell_rows", table_rows=self.sizes.get("cell"))
+        return self.transform(rows, fallback="row", unseen="global", dense_needs_mean=True, counts=counts)
 
 
 class RatingFeatures:
@@ -108,10 +103,12 @@ class RatingFeatures:
     """
 
     def __init__(self, min_cell_rows: int = 4, with_global_mean: bool = False,
-                 materialize: bool = True):
+                 materialize: bool = True, write_cells: bool = True):
         self.min_cell_rows = min_cell_rows
         self.with_global_mean = with_global_mean
         self.materialize = materialize
+        #: False where the caller writes the statistics of cells, by far the largest table.
+        self.write_cells = materialize and write_cells
 
     def fit(self, labelled: DataFrame) -> RatingFeatureModel:
         keep = materialize if self.materialize else (lambda df, name: df)
@@ -127,21 +124,25 @@ class RatingFeatures:
                                    "movie_rows")
         enriched = join_by_key(cells, genre_stats, ["genres"], weight="genre_rows", table_rows=sizes.get("genre"))
         enriched = join_by_key(enriched, first, ["first_movie"], weight="movie_rows", table_rows=sizes.get("movie"))
-        cell_stats = keep(enriched.select(
+        cell_stats = enriched.select(
             "genres", "user_id", "cell_rows", mean_of("cell").alias("cell_mean"),
             ((F.col("user_mean_rating") + F.col("first_movie_mean")) / F.lit(2.0)).alias("first_fallback"),
-            "user_mean_rating", "genre_mean_rating"), "cell_stats")
-        if self.materialize:
+            "user_mean_rating", "genre_mean_rating")
+        if self.write_cells:
+            cell_stats = keep(cell_stats, "cell_stats")
             sizes["cell"] = cell_stats.count()
-        user_stats = cell_stats.groupBy("user_id").agg(
-            F.first("user_mean_rating").alias("user_mean_rating"), F.sum("cell_rows").alias("user_rows"))
         global_mean = None
         if self.with_global_mean:
             global_mean = movies.agg(F.sum("movie_sum") / F.sum("movie_rated")).first()[0]
-        return RatingFeatureModel(movie_stats, user_stats, genre_stats, cell_stats,
+        return RatingFeatureModel(movie_stats, user_stats(cell_stats), genre_stats, cell_stats,
                                   self.min_cell_rows, global_mean, sizes)
 
 
+def user_stats(cell_stats: DataFrame) -> DataFrame:
+    """Mean and rows of each user, from the statistics of the user's cells."""
+    return cell_stats.groupBy("user_id").agg(F.first("user_mean_rating").alias("user_mean_rating"), F.sum("cell_rows").alias("user_rows"))
+
+
 def totals(name: str) -> list[Column]:
     """Aggregates ``<name>_rows``, ``_rated`` and ``_sum``: rows, ratings and the sum of these."""
     return [F.count("*").alias(f"{name}_rows"), F.count("rating").alias(f"{name}_rated"), F.sum("rating").alias(f"{name}_sum")]
@@ -207,12 +208,13 @@ def means_of_all(fallback: str, min_cell_rows: int) -> dict[str, Column]:
         (means["user_mean_rating"] + other) / F.lit(2.0))}
 
 
-def in_sample_features(joined: DataFrame, fallback: str = "first", min_cell_rows: int = 4) -> DataFrame:
+def in_sample_features(joined: DataFrame, fallback: str = "first", min_cell_rows: int = 4, counts: bool = False) -> DataFrame:
     """Features of every joined row from that same table's labels, as ``fit(joined).transform(joined)`` gives them.
 
-    Other columns of ``joined`` than the title are kept.
+    Other columns of ``joined`` than the title are kept.  ``counts`` adds ``cell_rows``: how many rows the user has in the genres.
     """
     if fallback not in ("first", "row"):
         raise ValueError("fallback must be 'first' or 'row'")
     kept = [c for c in joined.columns if c not in ("title", *OUTPUT_COLUMNS)]
-    return with_group_totals(joined).withColumns(means_of_all(fallback, min_cell_rows)).select(*OUTPUT_COLUMNS, *kept)
+    return with_group_totals(joined).withColumns(means_of_all(fallback, min_cell_rows)).select(
+        *OUTPUT_COLUMNS, *kept, *(["cell_rows"] if counts else []))

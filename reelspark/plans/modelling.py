@@ -29,7 +29,7 @@ def featured_table(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = [table_location(data_dir, "ratings"), table_location(data_dir, "movies")]
     tables, _ = load_or_build(
         spark, "featured_in_sample", paths,
-        lambda: {"featured": in_sample_features(inputs.joined(spark, data_dir), "first")},
+        lambda: {"featured": in_sample_features(inputs.joined(spark, data_dir), "first", counts=True)},
         ["featured"])
     return tables["featured"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.columns import clamp, rmse
-from reelspark.operators.features import FEATURES, RatingFeatureModel, RatingFeatures
+from reelspark.operators.features import FEATURES, RatingFeatureModel, RatingFeatures, user_stats
 from reelspark.operators.recommend import top_unseen
 from reelspark.operators.regression import LinearFit, complete_rows, fit_by_group
 from reelspark.plans import inputs
@@ -15,14 +15,14 @@ from reelspark.sources.snapshot import load_or_build
 from reelspark.sources.tables import table_location
 from reelspark.streaming.feed import earliest_delivery
 
-STATISTICS = ["movie_stats", "user_stats", "genre_stats", "cell_stats"]
+STATISTICS = ["movie_stats", "genre_stats", "cell_stats"]
 
 
 def rating_model(spark: SparkSession, data_dir: str) -> tuple[RatingFeatureModel, LinearFit]:
     """The means behind the features and the regression on them, learned from the ratings once and
     saved; a later call loads them."""
     def build() -> dict[str, DataFrame]:
-        model = RatingFeatures(with_global_mean=True).fit(inputs.joined(spark, data_dir))
+        model = RatingFeatures(with_global_mean=True, write_cells=False).fit(inputs.joined(spark, data_dir))
         fit = regression(labelled(spark, data_dir))
         terms = [("global_mean", model.global_mean), ("intercept", fit.intercept), *fit.coefficients.items()]
         return {name: getattr(model, name) for name in STATISTICS} | {
@@ -31,9 +31,9 @@ def rating_model(spark: SparkSession, data_dir: str) -> tuple[RatingFeatureModel
     paths = [table_location(data_dir, name) for name in ("ratings", "movies")]
     tables, _ = load_or_build(spark, "rating_model", paths, build, [*STATISTICS, "terms"])
     terms = {r["term"]: r["value"] for r in tables["terms"].collect()}
-    sizes = {name.removesuffix("_stats"): tables[name].count() for name in STATISTICS}
-    model = RatingFeatureModel(*[tables[name] for name in STATISTICS], RatingFeatures().min_cell_rows,
-                               terms["global_mean"], sizes)
+    stats = {name: tables[name] for name in STATISTICS} | {"user_stats": user_stats(tables["cell_stats"])}
+    sizes = {name.removesuffix("_stats"): table.count() for name, table in stats.items()}
+    model = RatingFeatureModel(**stats, min_cell_rows=RatingFeatures().min_cell_rows, global_mean=terms["global_mean"], sizes=sizes)
     return model, LinearFit(FEATURES, terms["intercept"], {f: terms[f] for f in FEATURES})
 
 
@@ -58,8 +58,7 @@ def segmented_regression_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model, _ = rating_model(spark, data_dir)
     segment = F.when(F.col("cell_rows") >= model.min_cell_rows, "dense").otherwise("sparse").alias("segment")
-    fits = fit_by_group(model.with_cell_rows(labelled(spark, data_dir)).select("rating", *FEATURES, segment),
-                        "rating", FEATURES, "segment")
+    fits = fit_by_group(labelled(spark, data_dir).select("rating", *FEATURES, segment), "rating", FEATURES, "segment")
     common = fits[None]
     events = earliest_delivery(inputs.table(spark, data_dir, "rating_feed")).join(
         inputs.movies(spark, data_dir), "movie_id", "left")
@@ -67,7 +66,7 @@ def segmented_regression_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, fit in fits.items():
         if name is not None and fit.n_rows:
             own = F.when(F.col("segment") == name, clamp(fit.prediction())).otherwise(own)
-    new = model.with_cell_rows(model.unseen(events)).select("rating", *FEATURES, segment).where(
+    new = model.unseen(events, counts=True).select("rating", *FEATURES, segment).where(
         complete_rows("rating", FEATURES))
     scores = {row["segment"]: row for row in new.rollup("segment").agg(
         F.count("*").alias("n"), rmse("rating", clamp(common.prediction())).alias("common"),

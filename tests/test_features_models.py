@@ -159,3 +159,10 @@ def test_rows_are_shuffled_once_for_all_features(spark):
     plan = in_sample_features(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(user_id") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_features_tell_how_many_rows_a_user_has_in_the_genres(spark):
+    rows = [(1, 1, 4.0, 10, "A (1990)", "X"), (1, 2, None, 11, "B (1991)", "X"), (1, 3, 2.0, 12, "C (1992)", None), (2, 1, 5.0, 13, "A (1990)", "X")]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long, title string, genres string")
+    got = in_sample_features(table, counts=True).select("user_id", "movie_id", "cell_rows").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2), (1, 2, 2), (1, 3, 1), (2, 1, 1)]
