@@ -61,6 +61,17 @@ def ranked_lists(movies: DataFrame, fit: LinearFit) -> DataFrame:
         "place", F.col("position") - F.col("start")).drop("position", "start", "part")
 
 
+def users_with_ratings(ratings: DataFrame, model: RatingFeatureModel) -> DataFrame:
+    """``user_id, user_mean_rating, seen, own``: movies that the user rated, and the lists of genres in which the user
+    has a mean of their own, with these means.  Both have at most an entry for each movie."""
+    seen = ratings.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    own_mean = (F.col("cell_rows") >= model.min_cell_rows) & F.col("cell_mean").isNotNull()
+    users = model.cell_stats.groupBy("user_id").agg(
+        F.first("user_mean_rating").alias("user_mean_rating"),
+        F.map_from_entries(F.collect_list(F.when(own_mean, F.struct(list_of("genres").alias("genre"), "cell_mean")))).alias("own"))
+    return users.join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>")))
+
+
 def top_unseen(ratings: DataFrame, movies: DataFrame, model: RatingFeatureModel, fit: LinearFit, k: int = 10) -> DataFrame:
     """``user_id, rank, movie_id, title, estimate``: the ``k`` movies without a rating of the user that
     ``fit`` predicts highest, equal predictions by movie id.
@@ -71,44 +82,45 @@ def top_unseen(ratings: DataFrame, movies: DataFrame, model: RatingFeatureModel,
     mean = F.lit(model.global_mean).cast("double")
     catalogue = materialize(movie_features(movies, model), "movie_features")
     lists = materialize(ranked_lists(catalogue, fit), "ranked_lists")
-    own_mean = (F.col("cell_rows") >= model.min_cell_rows) & F.col("cell_mean").isNotNull()
-    cells = materialize(model.cell_stats.where(own_mean).select(
-        "user_id", list_of("genres").alias("genre"), "cell_mean", "user_mean_rating"), "own_genres")
-    reading = model.user_stats.select("user_id", F.lit(ALL_MOVIES).alias("list"), "user_mean_rating").unionByName(
-        cells.select("user_id", F.col("genre").alias("list"), "user_mean_rating")).withColumn("wanted", F.lit(k).cast("long"))
-    rated = ratings.select("user_id", "movie_id")
+    users = materialize(users_with_ratings(ratings, model), "users_with_ratings")
+    user = F.coalesce("user_mean_rating", mean)
+    own_lists = F.explode(F.concat(F.array(F.lit(ALL_MOVIES)), F.map_keys("own")))
+    # Users stay where they are for the first places of their lists; only those who read on are joined again.
+    reading = users.select("*", own_lists.alias("list"), F.lit(k).cast("long").alias("wanted"))
 
     found, low, high = [], 0, 2 * k
     while True:
         stretch = lists.where(F.col("place").between(low, high - 1))
         few = stretch.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
         places = F.explode(F.sequence(F.lit(low).cast("long"), F.lit(high - 1).cast("long")))
-        read = reading.withColumn("place", places).join(F.broadcast(stretch) if few else stretch, ["list", "place"])
+        if few:
+            read = reading.withColumn("place", places).join(F.broadcast(stretch), ["list", "place"])
+        else:
+            read = reading.select("user_id", "list", places.alias("place")).join(stretch, ["list", "place"]).join(users, "user_id")
         # Movies of a genre with a mean of its own are read in the list of that genre.
-        unseen = (read.join(rated, ["user_id", "movie_id"], "left_anti")
-                  .join(cells.select("user_id", "genre", "cell_mean"), ["user_id", "genre"], "left")
-                  .where((F.col("list") == ALL_MOVIES) == F.col("cell_mean").isNull()))
-        found.append(materialize(unseen.drop("wanted", "length", "place"), "unseen_movies"))
+        unseen = read.withColumn("cell_mean", F.try_element_at("own", "genre")).where(
+            ~F.array_contains("seen", F.col("movie_id")) & ((F.col("list") == ALL_MOVIES) == F.col("cell_mean").isNull()))
+        found.append(materialize(unseen.withColumn("user_mean_rating", user).withColumn(
+            "user_genre_mean", F.coalesce("cell_mean", (F.col("user_mean_rating") + F.col("movie_mean_rating")) / F.lit(2.0))).select(
+            "user_id", "list", "movie_id", fit.prediction().alias("prediction")), "unseen_movies"))
         longer = lists.where(F.col("place") == high).select("list")
         if longer.isEmpty():
             break
         enough = found[-1].groupBy("user_id", "list").agg(F.count("*").alias("n"))
-        reading = materialize(
-            reading.join(enough, ["user_id", "list"], "left").withColumn("wanted", F.col("wanted") - F.coalesce("n", F.lit(0)))
+        reading_on = materialize(
+            reading.select("user_id", "list", "wanted").join(enough, ["user_id", "list"], "left").withColumn("wanted", F.col("wanted") - F.coalesce("n", F.lit(0)))
             .where("wanted > 0").drop("n").join(F.broadcast(longer) if few else longer, "list", "left_semi"), "reading_on")
-        if reading.isEmpty():
+        if reading_on.isEmpty():
             break
+        reading = reading_on.join(users, "user_id")
         low, high = high, high * GROWTH
 
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionByName(more)
-    user = F.coalesce("user_mean_rating", mean)
-    scored = rows.withColumn("user_mean_rating", user).withColumn(
-        "user_genre_mean", F.coalesce("cell_mean", (user + F.col("movie_mean_rating")) / F.lit(2.0))).select(
-        "user_id", "movie_id", fit.prediction().alias("prediction"))
     best = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
-    top = materialize(scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "top_unseen")
-    titles = top.groupBy("movie_id").agg(F.count("*").alias("n")).join(catalogue.select("movie_id", "title"), "movie_id")
-    return join_by_key(top, titles, ["movie_id"], weight="n").select(
+    top = materialize(rows.drop("list").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "top_unseen")
+    titles = materialize(top.groupBy("movie_id").agg(F.count("*").alias("n")).join(
+        catalogue.select("movie_id", "title"), "movie_id"), "recommended_titles")
+    return join_by_key(top, titles, ["movie_id"], weight="n", table_rows=titles.count()).select(
         "user_id", "rank", "movie_id", "title", clamp(F.col("prediction")).alias("estimate"))

@@ -192,3 +192,11 @@ def test_numbering_follows_the_order(spark):
     got = numbered(rows, [F.desc("v")]).collect()
     assert all(r.position == 4_999 - r.v for r in got) and len(got) == 5_000
     assert numbered(rows.where("v < 0"), [F.desc("v")]).count() == 0
+
+
+def test_each_user_has_one_row_of_seen_movies_and_own_means(spark):
+    rows = spark.createDataFrame([(1, m, 4.0, "X") for m in range(4)] + [(1, 9, 2.0, None), (2, 9, 5.0, "X")],
+                                 "user_id long, movie_id long, rating double, genres string")
+    model = RatingFeatures(materialize=False).fit(rows)
+    got = {r.user_id: (sorted(r.seen), r.own) for r in recommend.users_with_ratings(rows, model).collect()}
+    assert got == {1: ([0, 1, 2, 3, 9], {"=X": 4.0}), 2: ([9], {})}
