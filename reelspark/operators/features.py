@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.columns import release_year
-from reelspark.operators.joins import join_by_key
+from reelspark.operators.joins import join_by_key, shuffled
 from reelspark.sources.snapshot import materialize
 
 FEATURES = ["movie_mean_rating", "user_mean_rating", "genre_mean_rating", "user_genre_mean",
@@ -116,7 +116,8 @@ class RatingFeatures:
         movie_stats = keep(movies.select("movie_id", mean_of("movie").alias("movie_mean_rating"), "movie_rows"), "movie_stats")
         genre_stats = keep(genres.select("genres", mean_of("genre").alias("genre_mean_rating"), "genre_rows"), "genre_stats")
         sizes = {"movie": movie_stats.count(), "genre": genre_stats.count()} if self.materialize else {}
-        cells = labelled.select("user_id", "movie_id", "genres", "rating").repartition("user_id").groupBy("genres", "user_id").agg(
+        n_rows = genre_stats.agg(F.sum("genre_rows")).first()[0] if self.materialize else None
+        cells = shuffled(labelled.select("user_id", "movie_id", "genres", "rating"), n_rows, "user_id").groupBy("genres", "user_id").agg(
             *totals("cell"), F.min("movie_id").alias("first_movie"))
         user = Window.partitionBy("user_id")
         cells = cells.withColumn("user_mean_rating", F.sum("cell_sum").over(user) / F.sum("cell_rated").over(user))
@@ -163,7 +164,8 @@ def with_group_totals(rows: DataFrame) -> DataFrame:
     """Rows with the :func:`totals` of their movie, genres string, user and cell, and ``first_movie_mean``: the
     mean of the cell's smallest movie id.  ``title`` is replaced by ``year``."""
     movies, genres = movie_and_genre_totals(rows)
-    out = rows.withColumn("year", release_year("title")).drop("title").repartition("user_id")
+    n_rows = genres.agg(F.sum("genre_rows")).first()[0]
+    out = shuffled(rows.withColumn("year", release_year("title")).drop("title"), n_rows, "user_id")
     out = join_by_key(out, movies, ["movie_id"], weight="movie_rows", table_rows=movies.count())
     cell, user = Window.partitionBy("user_id", "genres"), Window.partitionBy("user_id")
     out = out.withColumns(

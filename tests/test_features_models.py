@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from reelspark.functions.numerics import student_t_two_sided_p
-from reelspark.operators.features import FEATURES, in_sample_features
+from reelspark.operators import joins
+from reelspark.operators.features import FEATURES, in_sample_features, leave_one_out_features
 from reelspark.operators.joins import with_catalogue
 from reelspark.operators.regression import fit_linear
 from reelspark.plans import modelling
@@ -166,3 +167,9 @@ def test_features_tell_how_many_rows_a_user_has_in_the_genres(spark):
     table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long, title string, genres string")
     got = in_sample_features(table, counts=True).select("user_id", "movie_id", "cell_rows").collect()
     assert sorted(map(tuple, got)) == [(1, 1, 2), (1, 2, 2), (1, 3, 1), (2, 1, 1)]
+
+
+def test_tasks_that_sort_rows_stay_small(spark, monkeypatch):
+    rows = spark.range(2_000).selectExpr("id AS user_id", "id % 7 AS movie_id", "id % 5 + 0.5D AS rating", "'A (1999)' AS title", "'Drama' AS genres")
+    monkeypatch.setattr(joins, "TASK_ROWS", 20)
+    assert leave_one_out_features(rows).rdd.getNumPartitions() == 100

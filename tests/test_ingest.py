@@ -110,3 +110,8 @@ def test_movie_line_shapes(spark):
     assert not got[2].accepted and not got[4].accepted and not got[5].accepted
     assert got[3].movie_id == 12 and got[3].genres == "Drama"
     assert got[6].genres == ""
+
+
+def test_clean_and_rejected_rows_come_from_one_sort(spark):
+    for table in clean_and_rejected(inputs.ratings(spark, data_dir("odd")), inputs.movies(spark, data_dir("odd"))):
+        assert "Window" not in table._jdf.queryExecution().optimizedPlan().toString()
