@@ -59,3 +59,13 @@ def test_earlier_totals_carry_over_ranges(spark):
         got = with_earlier_totals(table, keys, "own")
         assert {r.user_id: (r.own_n, r.own_sum) for r in got.collect()} == expected
     assert with_earlier_totals(table.limit(0), [], "own").count() == 0
+
+
+def test_earlier_totals_carry_over_the_days_of_large_keys(spark):
+    rng = random.Random(4)
+    rows = [(i, 1 if rng.random() < 0.7 else rng.randint(2, 5), rng.randint(1, 10) / 2, rng.randint(0, 5) * DAY // 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    for keys, at in (([], 4), (["movie_id"], 1)):
+        earlier = {r[0]: [x[2] for x in rows if x[3] < r[3] and (at == 4 or x[at] == r[at])] for r in rows}
+        got = with_earlier_totals(table, keys, "own", task_rows=100)
+        assert {r.user_id: (r.own_n, r.own_sum) for r in got.collect()} == {i: (len(e), sum(e)) for i, e in earlier.items()}
