@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from reelspark.operators import charts
 from reelspark.operators.charts import PENALTIES, smooth_curve
+from reelspark.plans.profiles import smoothed_trend_curves
+from tests.support import data_dir
 
 SHAPES = {"line": lambda x: 2 + x / 10, "wave": lambda x: 3 + np.sin(x), "ranks": lambda x: np.log(x + 1)}
 
@@ -44,3 +47,10 @@ def test_few_or_equal_points(spark):
     assert curve([]) == curve([(None, 1.0), (1.0, None)]) == []
     assert all(abs(p[1] - 2) < 1e-6 for p in curve([(1.0, 1.0), (1.0, 3.0)])[:1])
     assert all(abs(p[1] - 4) < 1e-6 for p in curve([(float(i), 4.0) for i in range(3)] * 5))
+
+
+def test_points_of_a_curve_are_made_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(charts, "smooth_curve", lambda df, x, y: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or [])
+    smoothed_trend_curves(spark, data_dir("sf0.001"))
+    assert len(plans) == 4 and not [p for p in plans if "Aggregate" in p]
