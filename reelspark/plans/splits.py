@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.columns import clamp
 from reelspark.operators.evaluation import leaderboard, score_table
 from reelspark.operators.features import FEATURES, RatingFeatures, in_sample_features
+from reelspark.operators.joins import RATING_COLUMNS, with_catalogue
 from reelspark.operators.regression import fit_linear
 from reelspark.operators.split import cold_start_repair, strata_table, stratified_holdout
 from reelspark.plans import inputs
@@ -23,25 +24,25 @@ from reelspark.sources.tables import table_location
 
 REDUCED = ["movie_mean_rating", "user_mean_rating", "genre_mean_rating", "year"]
 SPLIT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "title", "genres"]
+PARTS = ["development", "validation"]
 
 
 def _sources(data_dir: str) -> list[str]:
     return [table_location(data_dir, "ratings"), table_location(data_dir, "movies")]
 
 
-def build_outer_split(joined: DataFrame, seed: int = 1, fraction: float = 0.1) -> DataFrame:
-    """Joined rows labelled 'development' or 'validation' by the repaired hold-out."""
-    # The repair reads the flags several times (users, movies, rows): write them once.
-    flagged = materialize(stratified_holdout(joined.select(*SPLIT_COLUMNS), fraction, seed),
-                          "holdout_flags")
-    return cold_start_repair(flagged)
+def build_outer_split(ratings: DataFrame, movies: DataFrame, seed: int = 1, fraction: float = 0.1) -> dict[str, DataFrame]:
+    """The tables 'development' and 'validation' of the repaired hold-out, with title and genres."""
+    # The repair reads the flags several times (users, movies, rows): write them once.  They depend on the
+    # ratings alone, so titles are attached last.
+    flagged = materialize(stratified_holdout(ratings.select(*RATING_COLUMNS), fraction, seed), "holdout_flags")
+    split = cold_start_repair(flagged)
+    return {part: with_catalogue(split.where(F.col("part") == part), movies).select(*SPLIT_COLUMNS) for part in PARTS}
 
 
 def check_no_cold_start(tables: dict[str, DataFrame]) -> None:
     """Raise unless every validation user and movie occurs in development."""
-    split = tables["split"]
-    dev = split.where(F.col("part") == "development")
-    val = split.where(F.col("part") == "validation")
+    dev, val = (tables[part] for part in PARTS)
     for key in ["user_id", "movie_id"]:
         missing = val.select(key).distinct().join(dev.select(key).distinct(), key, "left_anti")
         if missing.limit(1).count():
@@ -49,12 +50,13 @@ def check_no_cold_start(tables: dict[str, DataFrame]) -> None:
 
 
 def outer_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
-    """The written outer split (one table partitioned by part) and whether it was reused."""
+    """The written tables of the outer split as one, with ``part``, and whether they were reused."""
     tables, reused = load_or_build(
         spark, "holdout_split", _sources(data_dir),
-        lambda: {"split": build_outer_split(inputs.joined(spark, data_dir))},
-        ["split"], partition_by={"split": "part"}, verify=check_no_cold_start)
-    return tables["split"], reused
+        lambda: build_outer_split(inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir)),
+        PARTS, verify=check_no_cold_start)
+    dev, val = (tables[part].withColumn("part", F.lit(part)) for part in PARTS)
+    return dev.unionByName(val), reused
 
 
 def development(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +72,8 @@ def inner_split(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         # The flags depend on the ratings alone, so the features are made, and written, once.
         return {"inner": in_sample_features(stratified_holdout(development(spark, data_dir), 0.1, seed=2), "first")}
-    tables, _ = load_or_build(spark, "inner_split", _sources(data_dir), build, ["inner"],
-                              partition_by={"inner": "held"})
+    # Files for each value of ``held`` would have every task sort its wide rows once more.
+    tables, _ = load_or_build(spark, "inner_split", _sources(data_dir), build, ["inner"])
     return tables["inner"]
 
 
@@ -103,8 +105,7 @@ def split_snapshot_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inner = inner_split(spark, data_dir)
-    held = F.col("held").cast("boolean")
-    return inner.where(~held), inner.where(held & F.col("rating").isNotNull())
+    return inner.where("NOT held"), inner.where("held AND rating IS NOT NULL")
 
 
 def holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,3 +131,8 @@ def test_repair_joins_only_the_candidates(spark):
         (3, 2): "development", (4, 1): "development"}
     kept = out.where("part = 'development' AND user_id = 4")._jdf.queryExecution().optimizedPlan().toString()
     assert kept.count("Join") == 2
+
+
+def test_inner_split_is_not_sorted_into_folders(spark):
+    inner = splits.inner_split(spark, data_dir("sf0.001"))
+    assert not [f for f in inner.inputFiles() if "held=" in f]
