@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.functions.columns import clamp
+from reelspark.functions.columns import clamp, release_year
 from reelspark.operators.evaluation import leaderboard, score_table
 from reelspark.operators.features import FEATURES, RatingFeatures, in_sample_features
 from reelspark.operators.joins import RATING_COLUMNS, with_catalogue
@@ -121,7 +121,9 @@ def _leaky_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _leak_free_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     model = RatingFeatures(with_global_mean=True).fit(development(spark, data_dir))
-    val = validation(spark, data_dir).where(F.col("rating").isNotNull())
+    # Titles would be shuffled with the rows for each table of means.
+    val = validation(spark, data_dir).where(F.col("rating").isNotNull()).select(
+        "user_id", "movie_id", "rating", "genres", release_year("title").alias("year"))
     return model.transform(val, fallback="row", unseen="global", dense_needs_mean=True)
 
 

@@ -136,3 +136,8 @@ def test_repair_joins_only_the_candidates(spark):
 def test_inner_split_is_not_sorted_into_folders(spark):
     inner = splits.inner_split(spark, data_dir("sf0.001"))
     assert not [f for f in inner.inputFiles() if "held=" in f]
+
+
+def test_validation_rows_meet_the_means_without_titles(spark):
+    rows = splits._leak_free_validation(spark, data_dir("sf0.001"))
+    assert "title" not in rows.columns and rows.where("year IS NOT NULL").count() > 0
