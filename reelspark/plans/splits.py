@@ -71,7 +71,8 @@ def inner_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featured development rows (in-sample features) with ``held`` for the test set."""
     def build():
         # The flags depend on the ratings alone, so the features are made, and written, once.
-        return {"inner": in_sample_features(stratified_holdout(development(spark, data_dir), 0.1, seed=2), "first")}
+        rows = in_sample_features(stratified_holdout(development(spark, data_dir), 0.1, seed=2), "first")
+        return {"inner": rows.select("user_id", "movie_id", "rating", *FEATURES, "held")}
     # Files for each value of ``held`` would have every task sort its wide rows once more.
     tables, _ = load_or_build(spark, "inner_split", _sources(data_dir), build, ["inner"])
     return tables["inner"]

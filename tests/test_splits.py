@@ -141,3 +141,7 @@ def test_inner_split_is_not_sorted_into_folders(spark):
 def test_validation_rows_meet_the_means_without_titles(spark):
     rows = splits._leak_free_validation(spark, data_dir("sf0.001"))
     assert "title" not in rows.columns and rows.where("year IS NOT NULL").count() > 0
+
+
+def test_inner_split_keeps_what_models_read(spark):
+    assert set(splits.inner_split(spark, data_dir("sf0.001")).columns) == {"user_id", "movie_id", "rating", "held", *splits.FEATURES}
