@@ -8,6 +8,7 @@ import pytest
 
 from reelspark.operators.backtest import PLAIN_LISTS, hit_table, plain_list_hits
 from reelspark.operators.factors import learn_tastes
+from reelspark.operators.features import RatingFeatureModel
 from reelspark.operators.latest import hide_latest
 from reelspark.plans.backtests import latent_factor_run, marked_ratings, recommendation_backtest
 from tests.support import data_dir
@@ -89,3 +90,8 @@ def test_tastes_find_a_pattern_that_no_sum_of_terms_can_hold(spark):
 def test_tastes_of_no_ratings(spark):
     none = spark.createDataFrame([], "user_id long, movie_id long, rating double")
     assert learn_tastes(none).estimate(none).count() == 0
+
+
+def test_recommendations_are_learned_without_joining_means_to_ratings(spark, monkeypatch):
+    monkeypatch.delattr(RatingFeatureModel, "transform")
+    assert recommendation_backtest(spark, data_dir("sf0.001")).count() == 3
