@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.columns import clamp, rmse
-from reelspark.operators.features import FEATURES, RatingFeatureModel, RatingFeatures, user_stats
+from reelspark.operators.features import FEATURES, RatingFeatureModel, RatingFeatures, in_sample_features, user_stats
 from reelspark.operators.recommend import top_unseen
 from reelspark.operators.regression import LinearFit, complete_rows, fit_by_group
 from reelspark.plans import inputs
-from reelspark.plans.modelling import labelled, regression
+from reelspark.plans.modelling import regression
 from reelspark.sources.snapshot import load_or_build
 from reelspark.sources.tables import table_location
 from reelspark.streaming.feed import earliest_delivery
@@ -18,12 +18,17 @@ from reelspark.streaming.feed import earliest_delivery
 STATISTICS = ["movie_stats", "genre_stats", "cell_stats"]
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with their features.  A fit reads them once, so they are not written."""
+    return in_sample_features(inputs.joined(spark, data_dir), counts=True).where("rating IS NOT NULL")
+
+
 def rating_model(spark: SparkSession, data_dir: str) -> tuple[RatingFeatureModel, LinearFit]:
     """The means behind the features and the regression on them, learned from the ratings once and
     saved; a later call loads them."""
     def build() -> dict[str, DataFrame]:
         model = RatingFeatures(with_global_mean=True, write_cells=False).fit(inputs.joined(spark, data_dir))
-        fit = regression(labelled(spark, data_dir))
+        fit = regression(training_rows(spark, data_dir))
         terms = [("global_mean", model.global_mean), ("intercept", fit.intercept), *fit.coefficients.items()]
         return {name: getattr(model, name) for name in STATISTICS} | {
             "terms": spark.createDataFrame(terms, "term string, value double")}
@@ -58,7 +63,7 @@ def segmented_regression_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model, _ = rating_model(spark, data_dir)
     segment = F.when(F.col("cell_rows") >= model.min_cell_rows, "dense").otherwise("sparse").alias("segment")
-    fits = fit_by_group(labelled(spark, data_dir).select("rating", *FEATURES, segment), "rating", FEATURES, "segment")
+    fits = fit_by_group(training_rows(spark, data_dir).select("rating", *FEATURES, segment), "rating", FEATURES, "segment")
     common = fits[None]
     events = earliest_delivery(inputs.table(spark, data_dir, "rating_feed")).join(
         inputs.movies(spark, data_dir), "movie_id", "left")

@@ -200,3 +200,14 @@ def test_each_user_has_one_row_of_seen_movies_and_own_means(spark):
     model = RatingFeatures(materialize=False).fit(rows)
     got = {r.user_id: (sorted(r.seen), r.own) for r in recommend.users_with_ratings(rows, model).collect()}
     assert got == {1: ([0, 1, 2, 3, 9], {"=X": 4.0}), 2: ([9], {})}
+
+
+def test_model_is_learned_without_writing_features_of_all_ratings(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(modelling, "load_or_build", lambda *args, **kwargs: written.append(args[1]))
+    monkeypatch.setattr(predictions, "load_or_build", lambda spark, name, paths, build, tables: (build(), False))
+    _, fit = predictions.rating_model(spark, data_dir("sf0.001"))
+    assert not written
+    monkeypatch.undo()
+    expected = modelling.regression(modelling.labelled(spark, data_dir("sf0.001")))
+    assert fit.coefficients == pytest.approx(expected.coefficients) and fit.intercept == pytest.approx(expected.intercept)
