@@ -23,6 +23,9 @@ def plain_list_hits(marked: DataFrame, k: int = 10) -> DataFrame:
     for name, value in PLAIN_LISTS.items():
         movies = numbered(movies, [F.desc(value), F.asc("movie_id")], name)
     rows = join_by_key(marked, movies.drop("mean"), ["movie_id"], weight="n", table_rows=movies.count())
+    # Shown rows need no more than their places, so the rest isn't shuffled.
+    rows = rows.select("user_id", "hidden", *[F.when(F.col("hidden"), F.col(c)).alias(c) for c in ("movie_id", "rating")],
+                       *[F.col(name).cast("int").alias(name) for name in PLAIN_LISTS])
     user = Window.partitionBy("user_id")
     rows = rows.withColumns({f"_{name}": F.max(F.when(F.col("hidden"), F.col(name))).over(user) for name in PLAIN_LISTS})
     hidden = {name: F.max(F.when(F.col("hidden"), F.col(name))).alias(name) for name in ("movie_id", "rating")}

@@ -72,17 +72,19 @@ def users_with_ratings(ratings: DataFrame, model: RatingFeatureModel) -> DataFra
     return users.join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<bigint>")))
 
 
-def top_unseen(ratings: DataFrame, movies: DataFrame, model: RatingFeatureModel, fit: LinearFit, k: int = 10) -> DataFrame:
+def top_unseen(ratings: DataFrame, movies: DataFrame, model: RatingFeatureModel, fit: LinearFit, k: int = 10,
+               least_seen: int = 0) -> DataFrame:
     """``user_id, rank, movie_id, title, estimate``: the ``k`` movies without a rating of the user that
     ``fit`` predicts highest, equal predictions by movie id.
 
     ``model`` and ``fit`` are learned from ``ratings``.  Movies without a release year have no
     prediction and are left out; a user with few movies left gets fewer.
+    Users who have rated fewer than ``least_seen`` movies get none.
     """
     mean = F.lit(model.global_mean).cast("double")
     catalogue = materialize(movie_features(movies, model), "movie_features")
     lists = materialize(ranked_lists(catalogue, fit), "ranked_lists")
-    users = materialize(users_with_ratings(ratings, model), "users_with_ratings")
+    users = materialize(users_with_ratings(ratings, model).where(F.size("seen") >= least_seen), "users_with_ratings")
     user = F.coalesce("user_mean_rating", mean)
     own_lists = F.explode(F.concat(F.array(F.lit(ALL_MOVIES)), F.map_keys("own")))
     # Users stay where they are for the first places of their lists; only those who read on are joined again.

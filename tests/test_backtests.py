@@ -11,7 +11,10 @@ from reelspark.operators.backtest import PLAIN_LISTS, hit_table, plain_list_hits
 from reelspark.operators.factors import learn_tastes, next_movie_vectors
 from reelspark.operators.features import RatingFeatureModel
 from reelspark.operators.latest import hide_latest
+from reelspark.operators.recommend import top_unseen
+from reelspark.plans import backtests
 from reelspark.plans.backtests import latent_factor_run, marked_ratings, recommendation_backtest
+from reelspark.plans.ingest import clean_ratings_build
 from tests.support import data_dir
 
 SCHEMA = "user_id long, movie_id long, rating double, rated_at long"
@@ -115,3 +118,13 @@ def test_tastes_of_no_ratings(spark):
 def test_recommendations_are_learned_without_joining_means_to_ratings(spark, monkeypatch):
     monkeypatch.delattr(RatingFeatureModel, "transform")
     assert recommendation_backtest(spark, data_dir("sf0.001")).count() == 3
+
+
+def test_backtest_makes_lists_for_users_with_a_hidden_rating_only(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(backtests, "top_unseen", lambda *args, **kwargs: made.append(top_unseen(*args, **kwargs)) or made[-1])
+    assert recommendation_backtest(spark, data_dir("sf0.001")).count() == 3
+    marked = hide_latest(clean_ratings_build(spark, data_dir("sf0.001")))
+    shown = {r.user_id: r["count"] for r in marked.where("NOT hidden").groupBy("user_id").count().collect()}
+    listed = {r.user_id for r in made[0].select("user_id").distinct().collect()}
+    assert {r.user_id for r in marked.where("hidden").collect()} <= listed == {u for u, n in shown.items() if n >= 4} < shown.keys()
